@@ -78,7 +78,12 @@ def spelling_counts(feed: DataFrame) -> DataFrame:
 
 def profile_ids(feed: DataFrame, scope: DataFrame) -> DataFrame:
     """Per exact feed spelling: ext_id, f, x, shared, object_key, outcome."""
-    spelled = spelling_counts(feed).withColumn("folded", fold("ext_id"))
+    return profile_from_counts(spelling_counts(feed), scope)
+
+
+def profile_from_counts(counts: DataFrame, scope: DataFrame) -> DataFrame:
+    """The profile from feed rows already counted per spelling, (ext_id, f)."""
+    spelled = counts.withColumn("folded", fold("ext_id"))
     joined = spelled.join(folded_links(scope), "folded", "left")
     x = F.coalesce(F.col("x"), F.lit(0)).cast("bigint")
     shared = F.coalesce(F.col("max_links") > 1, F.lit(False))

@@ -152,3 +152,32 @@ def objects_with_twin_links(spark: SparkSession, tables_dir: str, config: LoadCo
         .where(F.col("n") >= 2)
         .select("object_key", "spellings")
     )
+
+
+def target_refresh_diff(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Links a refresh would add, remove or keep in the target namespace.
+
+    Links are distinct (acc_id, object_key, object_type_key) triples; IDs compare
+    exactly and NULL equals NULL.
+    """
+    ctx = LoadContext(spark, tables_dir, config)
+    k = ctx.keys()
+    triple = ["acc_id", "object_key", "object_type_key"]
+    old = (
+        ctx.registry.where(F.col("namespace_key") == F.lit(k.target_namespace))
+        .select(*triple)
+        .distinct()
+        .withColumn("_old", F.lit(True))
+    )
+    new = new_rows(ctx).select(*[F.col(c).alias(f"n_{c}") for c in triple]).distinct().withColumn("_new", F.lit(True))
+    cond = [F.col(c).eqNullSafe(F.col(f"n_{c}")) for c in triple]
+    both = old.join(new, cond[0] & cond[1] & cond[2], "full_outer")
+    change = (
+        F.when(F.col("_old") & F.col("_new"), F.lit("kept"))
+        .when(F.col("_old"), F.lit("removed"))
+        .otherwise(F.lit("added"))
+    )
+    return both.select(
+        *[F.when(F.col("_old").isNotNull(), F.col(c)).otherwise(F.col(f"n_{c}")).alias(c) for c in triple],
+        change.alias("change"),
+    )
