@@ -15,7 +15,8 @@ from xrefspark.operators import approx as A
 from xrefspark.operators import feed_checks as FC
 from xrefspark.operators import graph as G
 from xrefspark.operators import registry_checks as RC
-from xrefspark.plans.context import LoadContext
+from xrefspark.plans.context import FEED_SQL, SCOPE_SQL, LoadContext, with_profile
+from xrefspark.plans.reconciliation import SPLIT_ACCESSION_SQL
 from xrefspark.sources import xml as X
 from xrefspark.sources.tables import Tables
 
@@ -201,3 +202,152 @@ def approx_heavy_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_object_fanout_quantiles(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate quantiles of links per scope object."""
     return A.approx_object_fanout_quantiles(LoadContext(spark, tables_dir, config).scope)
+
+
+# Reference SQL stating what each job returns (see plans.context).
+
+NAMESPACE_SUMMARY_SQL = """
+SELECT a.namespace_key, a.object_type_key, l.name, count(*) AS n_rows,
+       count(*) - count(a.acc_id) AS n_null_ids, count(DISTINCT a.acc_id) AS n_ids,
+       count(DISTINCT a.object_key) AS n_objects, min(a.accession_key) AS min_key,
+       max(a.accession_key) AS max_key
+FROM accession a LEFT JOIN logical_db l ON a.namespace_key = l.namespace_key
+GROUP BY a.namespace_key, a.object_type_key, l.name
+"""
+
+SPLIT_MISMATCHES_SQL = f"""
+WITH expected AS ({SPLIT_ACCESSION_SQL})
+SELECT a.accession_key, a.acc_id, a.prefix_part, a.numeric_part,
+       e.prefix_part AS expected_prefix, e.numeric_part AS expected_numeric
+FROM accession a JOIN expected e ON a.accession_key = e.accession_key
+WHERE a.prefix_part IS DISTINCT FROM e.prefix_part OR a.numeric_part IS DISTINCT FROM e.numeric_part
+"""
+
+DATE_ANOMALIES_SQL = """
+SELECT accession_key, creation_date, modification_date,
+       CAST(creation_date - modification_date AS INTEGER) AS days
+FROM accession WHERE modification_date < creation_date
+"""
+
+REGISTRY_GROWTH_SQL = """
+SELECT year, namespace_key, n_rows,
+       sum(n_rows) OVER (PARTITION BY namespace_key ORDER BY year) AS cumulative
+FROM (SELECT CAST(year(creation_date) AS INTEGER) AS year, namespace_key, count(*) AS n_rows
+      FROM accession GROUP BY 1, 2)
+"""
+
+ORPHAN_REFERENCES_SQL = """
+SELECT accession_key, 'namespace_key' AS "column", CAST(namespace_key AS BIGINT) AS value FROM accession
+WHERE namespace_key NOT IN (SELECT namespace_key FROM logical_db)
+UNION ALL SELECT accession_key, 'object_type_key', object_type_key FROM accession
+WHERE object_type_key NOT IN (SELECT object_type_key FROM object_type)
+UNION ALL SELECT accession_key, 'created_by_key', created_by_key FROM accession
+WHERE created_by_key NOT IN (SELECT user_key FROM load_user)
+UNION ALL SELECT accession_key, 'modified_by_key', modified_by_key FROM accession
+WHERE modified_by_key NOT IN (SELECT user_key FROM load_user)
+"""
+
+REGISTRY_LINK_REPEATS_SQL = """
+SELECT acc_id, namespace_key, object_key, object_type_key, count(*) AS n_rows,
+       min(accession_key) AS min_key, max(accession_key) AS max_key
+FROM accession GROUP BY acc_id, namespace_key, object_key, object_type_key HAVING count(*) >= 2
+"""
+
+TOP_OBJECTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, object_key) AS INTEGER) AS rank,
+       object_key, n_rows, n_namespaces
+FROM (SELECT object_key, count(*) AS n_rows, count(DISTINCT namespace_key) AS n_namespaces
+      FROM accession GROUP BY object_key)
+ORDER BY n_rows DESC, object_key LIMIT 10
+"""
+
+CASE_VARIANT_IDS_SQL = f"""
+WITH scope AS ({SCOPE_SQL})
+SELECT lower(acc_id) AS folded, list_sort(list(DISTINCT acc_id)) AS spellings,
+       count(*) AS n_rows, count(DISTINCT object_key) AS n_objects
+FROM scope WHERE acc_id IS NOT NULL GROUP BY lower(acc_id) HAVING count(DISTINCT acc_id) >= 2
+"""
+
+OBJECT_FANOUT_SQL = f"""
+WITH scope AS ({SCOPE_SQL})
+SELECT object_key, count(*) AS n_links, count(DISTINCT lower(acc_id)) AS n_ids,
+       count(*) - count(acc_id) AS n_null_ids
+FROM scope GROUP BY object_key
+"""
+
+STALE_TARGET_LINKS_SQL = f"""
+WITH scope AS ({SCOPE_SQL})
+SELECT t.accession_key, t.acc_id, t.object_key, t.object_type_key FROM accession t
+WHERE t.namespace_key = (SELECT namespace_key FROM logical_db WHERE name = 'GEO')
+  AND NOT EXISTS (SELECT 1 FROM scope s WHERE s.object_key = t.object_key
+                  AND lower(s.acc_id) = lower(t.acc_id))
+"""
+
+DELETE_NAMESPACE_SQL = """
+SELECT * FROM accession
+WHERE namespace_key NOT IN (SELECT namespace_key FROM logical_db WHERE name = 'GEO')
+"""
+
+VALIDATE_FEED_SQL = """
+SELECT line_no, ext_id,
+       CASE WHEN ext_id = '' THEN 'empty' WHEN strpos(ext_id, chr(9)) > 0 THEN 'tab'
+            ELSE 'line break' END AS reason
+FROM id_feed
+WHERE ext_id = '' OR strpos(ext_id, chr(9)) > 0 OR strpos(ext_id, chr(10)) > 0
+   OR strpos(ext_id, chr(13)) > 0
+"""
+
+FEED_CASE_TWINS_SQL = f"""
+WITH feed AS ({FEED_SQL})
+SELECT lower(ext_id) AS folded, list_sort(list(DISTINCT ext_id)) AS spellings, count(*) AS n_lines
+FROM feed GROUP BY lower(ext_id) HAVING count(DISTINCT ext_id) >= 2
+"""
+
+PADDED_IDS_SQL = f"""
+WITH feed AS ({FEED_SQL}), scope AS ({SCOPE_SQL}),
+counts AS (SELECT lower(acc_id) AS folded, count(*) AS n FROM scope
+           WHERE acc_id IS NOT NULL GROUP BY lower(acc_id)),
+padded AS (SELECT DISTINCT ext_id, trim(ext_id, ' ') AS trimmed FROM feed
+           WHERE (starts_with(ext_id, ' ') OR ends_with(ext_id, ' ')) AND trim(ext_id, ' ') <> '')
+SELECT p.ext_id, p.trimmed, coalesce(a.n, 0) AS x, coalesce(b.n, 0) AS x_trimmed
+FROM padded p LEFT JOIN counts a ON lower(p.ext_id) = a.folded
+LEFT JOIN counts b ON lower(p.trimmed) = b.folded
+"""
+
+FEED_DUPLICATE_LINES_SQL = """
+SELECT line_no, min(ext_id) AS ext_id, min(fetched_at) AS fetched_at, count(*) AS copies
+FROM id_feed GROUP BY line_no HAVING count(*) >= 2
+"""
+
+FEED_SPELLING_REPEATS_SQL = f"""
+WITH feed AS ({FEED_SQL})
+SELECT ext_id, count(DISTINCT line_no) AS n_lines, count(*) AS n_rows,
+       min(line_no) AS first_line, max(line_no) AS last_line
+FROM feed GROUP BY ext_id HAVING count(DISTINCT line_no) >= 2
+"""
+
+SELECT_FEED_SQL = """
+SELECT ext_id FROM gene_catalog WHERE organism = 'Mus musculus' AND has_profiles
+ORDER BY ext_id LIMIT 100000
+"""
+
+FEED_CATALOG_DRIFT_SQL = f"""
+WITH feed AS ({FEED_SQL}),
+fed AS (SELECT DISTINCT ext_id FROM feed),
+chosen AS (SELECT ext_id FROM gene_catalog WHERE organism = 'Mus musculus' AND has_profiles)
+SELECT ext_id, 'feed_only' AS side FROM fed WHERE ext_id NOT IN (SELECT ext_id FROM chosen)
+UNION ALL
+SELECT ext_id, 'catalog_only' FROM chosen WHERE ext_id NOT IN (SELECT ext_id FROM fed)
+"""
+
+UNMATCHED_CATALOG_GENES_SQL = with_profile(
+    """
+SELECT p.ext_id, c.symbol, c.organism, c.has_profiles, p.f
+FROM profile p JOIN gene_catalog c ON p.ext_id = c.ext_id WHERE p.x = 0
+"""
+)
+
+APPROX_OBJECT_FANOUT_MAX_SQL = f"""
+WITH scope AS ({SCOPE_SQL})
+SELECT max(n) AS max_links FROM (SELECT count(*) AS n FROM scope GROUP BY object_key)
+"""

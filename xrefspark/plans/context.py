@@ -56,3 +56,45 @@ class LoadContext:
     @cached_property
     def profile(self) -> DataFrame:
         return R.profile_ids(self.feed, self.scope)
+
+
+# Reference SQL (DuckDB or Spark SQL over the input tables registered as views
+# under their own names) that states what the jobs return; the tests compare
+# each job with its statement. These are the shared building blocks.
+
+# The staged feed: lines that are not empty and hold no tab or line break.
+FEED_SQL = """
+SELECT line_no, ext_id FROM id_feed
+WHERE ext_id <> '' AND strpos(ext_id, chr(9)) = 0
+  AND strpos(ext_id, chr(10)) = 0 AND strpos(ext_id, chr(13)) = 0
+"""
+
+# The scope: source-namespace links of the configured object type.
+SCOPE_SQL = """
+SELECT accession_key, acc_id, object_key FROM accession
+WHERE namespace_key = (SELECT namespace_key FROM logical_db WHERE name = 'Entrez Gene')
+  AND object_type_key = (SELECT object_type_key FROM object_type WHERE name = 'Marker')
+"""
+
+# Per exact feed spelling: f, x, shared, smallest matched object, outcome.
+PROFILE_SQL = f"""
+WITH feed AS ({FEED_SQL}), scope AS ({SCOPE_SQL}),
+links AS (SELECT object_key, count(*) AS n_links FROM scope GROUP BY object_key),
+per_id AS (
+  SELECT lower(s.acc_id) AS folded, count(*) AS x, max(l.n_links) AS max_links,
+         min(s.object_key) AS object_key
+  FROM scope s JOIN links l ON s.object_key = l.object_key
+  WHERE s.acc_id IS NOT NULL GROUP BY lower(s.acc_id)
+),
+spelled AS (SELECT ext_id, count(*) AS f FROM feed GROUP BY ext_id)
+SELECT ext_id, f, coalesce(x, 0) AS x, coalesce(max_links > 1, false) AS shared, object_key,
+       CASE WHEN coalesce(x, 0) = 0 THEN 'unmatched'
+            WHEN f = 1 AND x = 1 AND NOT coalesce(max_links > 1, false) THEN 'accepted'
+            ELSE 'flagged' END AS outcome
+FROM spelled LEFT JOIN per_id ON lower(ext_id) = folded
+"""
+
+
+def with_profile(body: str) -> str:
+    """A statement over the views feed, scope and profile."""
+    return f"WITH feed AS ({FEED_SQL}), scope AS ({SCOPE_SQL}), profile AS ({PROFILE_SQL})\n{body}"

@@ -14,7 +14,7 @@ from xrefspark.config import DEFAULT_CONFIG, LoadConfig
 from xrefspark.operators import keys as K
 from xrefspark.operators import lookups as L
 from xrefspark.operators import rules as R
-from xrefspark.plans.context import LoadContext
+from xrefspark.plans.context import FEED_SQL, PROFILE_SQL, SCOPE_SQL, LoadContext, with_profile
 from xrefspark.sources.tables import scan_registry as _scan_registry
 
 
@@ -181,3 +181,165 @@ def target_refresh_diff(spark: SparkSession, tables_dir: str, config: LoadConfig
         *[F.when(F.col("_old").isNotNull(), F.col(c)).otherwise(F.col(f"n_{c}")).alias(c) for c in triple],
         change.alias("change"),
     )
+
+
+# Reference SQL stating what each job returns (see plans.context).
+
+SCOPE_XREF_SQL = SCOPE_SQL
+
+ID_PROFILE_SQL = PROFILE_SQL
+
+MATCH_IDS_SQL = f"""
+WITH feed AS ({FEED_SQL}), scope AS ({SCOPE_SQL})
+SELECT f.line_no, f.ext_id, s.accession_key, s.object_key
+FROM feed f JOIN scope s ON lower(f.ext_id) = lower(s.acc_id)
+"""
+
+UNMATCHED_IDS_SQL = with_profile(
+    "SELECT f.line_no, f.ext_id FROM feed f JOIN profile p ON f.ext_id = p.ext_id WHERE p.x = 0"
+)
+
+MULTI_MATCH_IDS_SQL = with_profile("SELECT ext_id FROM profile WHERE f * x > 1")
+
+MULTI_ID_OBJECTS_SQL = f"""
+WITH scope AS ({SCOPE_SQL})
+SELECT object_key, count(*) AS n_links FROM scope GROUP BY object_key HAVING count(*) >= 2
+"""
+
+SHARED_OBJECT_IDS_SQL = with_profile("SELECT ext_id FROM profile WHERE shared")
+
+DISCREPANCIES_SQL = with_profile(
+    """
+SELECT 1 AS rule, f.ext_id, 'EntrezGene ID not associated with a marker' AS message
+FROM feed f JOIN profile p ON f.ext_id = p.ext_id WHERE p.x = 0
+UNION ALL
+SELECT 2, ext_id, 'EntrezGene ID associated with multiple markers' FROM profile WHERE f * x > 1
+UNION ALL
+SELECT 3, ext_id, 'EntrezGene ID associated with a marker that has multiple EG associations'
+FROM profile WHERE shared
+"""
+)
+
+FLAGGED_IDS_SQL = with_profile("SELECT ext_id FROM profile WHERE x = 0 OR f * x > 1 OR shared")
+
+EXCLUDE_FLAGGED_SQL = with_profile(
+    "SELECT ext_id, object_key FROM profile WHERE f = 1 AND x = 1 AND NOT shared"
+)
+
+DISCREPANCY_COUNTS_SQL = with_profile(
+    """
+SELECT 1 AS rule, 'EntrezGene ID not associated with a marker' AS message,
+       coalesce(sum(CASE WHEN x = 0 THEN f ELSE 0 END), 0) AS n_rows,
+       count(CASE WHEN x = 0 THEN 1 END) AS n_ids FROM profile
+UNION ALL
+SELECT 2, 'EntrezGene ID associated with multiple markers',
+       count(CASE WHEN f * x > 1 THEN 1 END), count(CASE WHEN f * x > 1 THEN 1 END) FROM profile
+UNION ALL
+SELECT 3, 'EntrezGene ID associated with a marker that has multiple EG associations',
+       count(CASE WHEN shared THEN 1 END), count(CASE WHEN shared THEN 1 END) FROM profile
+"""
+)
+
+LOAD_COUNTS_SQL = with_profile(
+    """
+SELECT coalesce(sum(CASE WHEN x = 0 THEN f ELSE 0 END), 0)
+       + count(CASE WHEN f * x > 1 THEN 1 END) + count(CASE WHEN shared THEN 1 END) AS n_discrepancies,
+       count(CASE WHEN f = 1 AND x = 1 AND NOT shared THEN 1 END) AS n_associations
+FROM profile
+"""
+)
+
+RULE_OVERLAP_SQL = with_profile(
+    """
+SELECT rule_set, count(*) AS n_spellings, sum(report_rows) AS n_report_rows FROM (
+  SELECT CASE WHEN x = 0 THEN '1'
+              WHEN f * x > 1 AND shared THEN '2,3'
+              WHEN f * x > 1 THEN '2'
+              WHEN shared THEN '3' ELSE 'accepted' END AS rule_set,
+         CASE WHEN x = 0 THEN f
+              ELSE (CASE WHEN f * x > 1 THEN 1 ELSE 0 END) + (CASE WHEN shared THEN 1 ELSE 0 END)
+         END AS report_rows
+  FROM profile
+) GROUP BY rule_set
+"""
+)
+
+ID_FANOUT_HISTOGRAM_SQL = with_profile(
+    "SELECT x, count(*) AS n_spellings, sum(f) AS n_lines FROM profile GROUP BY x"
+)
+
+NEXT_KEY_SQL = "SELECT max(accession_key) + 1 AS next_key FROM accession"
+
+ASSIGN_KEYS_SQL = with_profile(
+    """
+SELECT (SELECT max(accession_key) FROM accession)
+       + row_number() OVER (ORDER BY ext_id) AS accession_key, ext_id, object_key
+FROM profile WHERE f = 1 AND x = 1 AND NOT shared
+"""
+)
+
+# The split of an ID: the trailing ASCII digit run and the text before it.
+SPLIT_ACCESSION_SQL = """
+SELECT accession_key, acc_id,
+       left(acc_id, length(acc_id) - length(regexp_extract(acc_id, '([0-9]+)$', 1))) AS prefix_part,
+       TRY_CAST(nullif(regexp_extract(acc_id, '([0-9]+)$', 1), '') AS BIGINT) AS numeric_part
+FROM accession
+"""
+
+BUILD_ACCESSION_ROWS_SQL = f"""
+WITH keyed AS ({ASSIGN_KEYS_SQL})
+SELECT accession_key, ext_id AS acc_id,
+       left(ext_id, length(ext_id) - length(regexp_extract(ext_id, '([0-9]+)$', 1))) AS prefix_part,
+       TRY_CAST(nullif(regexp_extract(ext_id, '([0-9]+)$', 1), '') AS BIGINT) AS numeric_part,
+       (SELECT namespace_key FROM logical_db WHERE name = 'GEO') AS namespace_key,
+       object_key,
+       (SELECT object_type_key FROM object_type WHERE name = 'Marker') AS object_type_key,
+       1 AS is_private, 1 AS is_preferred,
+       (SELECT user_key FROM load_user WHERE name = 'profile link load') AS created_by_key,
+       (SELECT user_key FROM load_user WHERE name = 'profile link load') AS modified_by_key,
+       DATE '2026-04-01' AS creation_date, DATE '2026-04-01' AS modification_date
+FROM keyed
+"""
+
+RESOLVE_KEYS_SQL = """
+SELECT 'source namespace' AS role, 'Entrez Gene' AS name,
+       (SELECT namespace_key FROM logical_db WHERE name = 'Entrez Gene') AS key
+UNION ALL SELECT 'target namespace', 'GEO', (SELECT namespace_key FROM logical_db WHERE name = 'GEO')
+UNION ALL SELECT 'object type', 'Marker', (SELECT object_type_key FROM object_type WHERE name = 'Marker')
+UNION ALL SELECT 'load user', 'profile link load',
+       (SELECT user_key FROM load_user WHERE name = 'profile link load')
+"""
+
+LOOKUP_NAME_CONFLICTS_SQL = """
+SELECT lookup, name, count(*) AS n_rows, min(key) AS min_key FROM (
+  SELECT 'logical_db' AS lookup, name, namespace_key AS key FROM logical_db
+  UNION ALL SELECT 'object_type', name, object_type_key FROM object_type
+  UNION ALL SELECT 'load_user', name, user_key FROM load_user
+) WHERE name IS NOT NULL GROUP BY lookup, name HAVING count(*) >= 2
+"""
+
+SCAN_REGISTRY_SQL = "SELECT * FROM accession"
+
+OBJECTS_WITH_TWIN_LINKS_SQL = with_profile(
+    """
+SELECT object_key, list_sort(list(ext_id)) AS spellings
+FROM profile WHERE f = 1 AND x = 1 AND NOT shared
+GROUP BY object_key HAVING count(*) >= 2
+"""
+)
+
+TARGET_REFRESH_DIFF_SQL = f"""
+WITH new AS ({BUILD_ACCESSION_ROWS_SQL}),
+old_links AS (
+  SELECT DISTINCT acc_id, object_key, object_type_key FROM accession
+  WHERE namespace_key = (SELECT namespace_key FROM logical_db WHERE name = 'GEO')
+),
+new_links AS (SELECT DISTINCT acc_id, object_key, object_type_key FROM new)
+SELECT coalesce(o.acc_id, n.acc_id) AS acc_id, coalesce(o.object_key, n.object_key) AS object_key,
+       coalesce(o.object_type_key, n.object_type_key) AS object_type_key,
+       CASE WHEN o.object_key IS NOT NULL AND n.object_key IS NOT NULL THEN 'kept'
+            WHEN o.object_key IS NOT NULL THEN 'removed' ELSE 'added' END AS change
+FROM old_links o FULL OUTER JOIN new_links n
+  ON o.acc_id IS NOT DISTINCT FROM n.acc_id AND o.object_key = n.object_key
+ AND o.object_type_key = n.object_type_key
+"""
