@@ -126,7 +126,7 @@ def match_ids(feed: DataFrame, scope: DataFrame) -> DataFrame:
 def unmatched_rows(feed: DataFrame, profile: DataFrame) -> DataFrame:
     """Rule 1: feed rows whose spelling matches nothing, one row per occurrence."""
     unmatched = profile.where(F.col("x") == 0).select("ext_id", "f")
-    return split_join(feed, unmatched, ["ext_id"], "f", "left_semi")
+    return split_join(feed, unmatched, ["ext_id"], "f", "left_semi").select(*feed.columns)
 
 
 def multi_match_ids(profile: DataFrame) -> DataFrame:

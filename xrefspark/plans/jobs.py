@@ -18,8 +18,14 @@ from xrefspark.operators import feed_checks as FC
 from xrefspark.operators import rules as R
 from xrefspark.operators.report import render_report as _render_report
 from xrefspark.plans import load as LD
-from xrefspark.plans.context import LoadContext
-from xrefspark.plans.reconciliation import new_rows
+from xrefspark.plans.checks import SELECT_FEED_SQL, VALIDATE_FEED_SQL
+from xrefspark.plans.context import FEED_SQL, LoadContext
+from xrefspark.plans.reconciliation import (
+    BUILD_ACCESSION_ROWS_SQL,
+    DISCREPANCIES_SQL,
+    LOAD_COUNTS_SQL,
+    new_rows,
+)
 from xrefspark.session import run_folder
 from xrefspark.sources import text
 from xrefspark.sources import xml as X
@@ -130,3 +136,58 @@ def dry_run_load(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFA
 def quarantined_lines(spark: SparkSession, work_dir: str) -> DataFrame:
     """The lines a staging run set aside, with their reason."""
     return spark.read.parquet(f"{work_dir}/quarantine").select("line_no", "ext_id", "reason").orderBy(F.col("line_no"))
+
+
+# Reference SQL stating what the written files hold, read back.
+
+WRITE_BULK_FILE_SQL = f"""
+WITH rows AS ({BUILD_ACCESSION_ROWS_SQL})
+SELECT accession_key, concat_ws(chr(9), CAST(accession_key AS VARCHAR), acc_id, prefix_part,
+       coalesce(CAST(numeric_part AS VARCHAR), ''), CAST(namespace_key AS VARCHAR),
+       CAST(object_key AS VARCHAR), CAST(object_type_key AS VARCHAR), CAST(is_private AS VARCHAR),
+       CAST(is_preferred AS VARCHAR), CAST(created_by_key AS VARCHAR),
+       CAST(modified_by_key AS VARCHAR), CAST(creation_date AS VARCHAR),
+       CAST(modification_date AS VARCHAR)) AS line
+FROM rows
+"""
+
+RENDER_REPORT_SQL = f"""
+WITH d AS ({DISCREPANCIES_SQL}),
+body AS (SELECT 5 + row_number() OVER (ORDER BY rule, ext_id) AS line_no,
+                rpad(ext_id, CAST(greatest(15, length(ext_id)) AS INTEGER), ' ') || '  ' || rpad(message, 75, ' ') AS line
+         FROM d),
+n AS (SELECT count(*) AS n FROM d)
+SELECT 1 AS line_no, repeat(' ', 26) || 'GEO Discrepancy Report' AS line
+UNION ALL SELECT 2, repeat(' ', 24) || '(2026-04-01 00:00:00)'
+UNION ALL SELECT 3, ''
+UNION ALL SELECT 4, rpad('EntrezGene ID', 15, ' ') || '  ' || rpad('Discrepancy', 75, ' ')
+UNION ALL SELECT 5, repeat('-', 15) || '  ' || repeat('-', 75)
+UNION ALL SELECT line_no, line FROM body
+UNION ALL SELECT n + 6, '' FROM n
+UNION ALL SELECT n + 7, 'Number of discrepancies: ' || CAST(n AS VARCHAR) FROM n
+"""
+
+STAGE_FEED_SQL = FEED_SQL
+
+CATALOG_FETCH_FEED_IDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY ext_id) AS line_no, ext_id FROM ({SELECT_FEED_SQL})
+"""
+
+DRY_RUN_LOAD_SQL = f"""
+WITH counts AS ({LOAD_COUNTS_SQL})
+SELECT (SELECT count(*) FROM id_feed) AS n_lines,
+       (SELECT count(*) FROM ({VALIDATE_FEED_SQL})) AS n_invalid,
+       (SELECT count(*) FROM ({FEED_SQL})) AS n_feed,
+       (SELECT n_discrepancies FROM counts) AS n_discrepancies,
+       (SELECT n_associations FROM counts) AS n_associations,
+       (SELECT max(accession_key) + 1 FROM accession) AS next_key,
+       (SELECT count(*) FROM accession
+        WHERE namespace_key = (SELECT namespace_key FROM logical_db WHERE name = 'GEO')) AS n_target_rows,
+       (SELECT count(*) FROM ({FEED_SQL})) > 0 AND (SELECT n_associations FROM counts) > 0 AS would_refresh
+"""
+
+RECONCILE_RUN_SQL = f"""
+WITH counts AS ({LOAD_COUNTS_SQL})
+SELECT n_discrepancies, n_associations, (SELECT max(accession_key) + 1 FROM accession) AS next_key
+FROM counts
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from xrefspark.config import DEFAULT_CONFIG, LoadConfig
 from xrefspark.operators import rules as R
-from xrefspark.plans.context import LoadContext
+from xrefspark.plans.context import FEED_SQL, LoadContext
 from xrefspark.schemas import ID_FEED
 from xrefspark.session import checkpoint_root, run_folder, shuffle_partitions
 from xrefspark.sources.tables import staged_lines
@@ -147,3 +147,36 @@ def stream_late_lines(spark: SparkSession, tables_dir: str, tolerance_seconds: i
     return marked.where(lag > F.lit(tolerance_seconds * 1_000_000)).select(
         "line_no", "ext_id", "fetched_at", F.floor(lag / 1_000_000).cast("bigint").alias("lag_seconds")
     )
+
+
+# Reference SQL for the final results, over the whole ID list table.
+
+STREAM_FIRST_SEEN_SQL = f"""
+WITH feed AS (SELECT * FROM id_feed WHERE ext_id IN (SELECT ext_id FROM ({FEED_SQL})))
+SELECT ext_id, min(line_no) AS first_line, arg_min(fetched_at, line_no) AS first_fetched_at,
+       count(*) AS n_rows
+FROM feed GROUP BY ext_id
+"""
+
+STREAM_HOURLY_LINES_SQL = """
+SELECT date_trunc('hour', fetched_at) AS window_start, count(DISTINCT line_no) AS n_lines,
+       count(*) AS n_rows, count(DISTINCT ext_id) AS n_ids
+FROM id_feed GROUP BY 1
+"""
+
+STREAM_SLIDING_LINES_SQL = """
+SELECT window_start, window_start + INTERVAL 6 HOUR AS window_end, count(DISTINCT line_no) AS n_lines
+FROM (SELECT line_no, date_trunc('hour', fetched_at) - to_hours(h) AS window_start
+      FROM id_feed, range(6) r(h))
+GROUP BY window_start
+"""
+
+STREAM_LATE_LINES_SQL = """
+WITH lines AS (SELECT line_no, min(ext_id) AS ext_id, min(fetched_at) AS fetched_at
+               FROM id_feed GROUP BY line_no),
+marked AS (SELECT *, max(fetched_at) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING
+                                              AND 1 PRECEDING) AS mark FROM lines)
+SELECT line_no, ext_id, fetched_at,
+       CAST(floor((epoch_us(mark) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM marked WHERE epoch_us(mark) - epoch_us(fetched_at) > 3600000000
+"""
