@@ -54,16 +54,18 @@ def folded_links(scope: DataFrame) -> DataFrame:
     """Per lower-cased scope ID: x, the largest link count of its objects, the smallest object.
 
     Scope rows are first reduced to (folded ID, object) pairs by a partial
-    aggregation, then each pair learns its object's link count. That join is on
-    ``object_key``, where one placeholder object may hold a large share of the
-    rows, so hot objects are broadcast (see :func:`split_join`).
+    aggregation; the link count of each object is the sum over its pairs (the
+    pair with a NULL ID carries the NULL-ID rows), so the scope is scanned and
+    shuffled once. Each pair then learns its object's link count. That join is
+    on ``object_key``, where one placeholder object may hold a large share of
+    the rows, so hot objects are broadcast (see :func:`split_join`). The NULL
+    group never matches a feed spelling, so it needs no filter.
     """
-    pairs = (
-        scope.where(F.col("acc_id").isNotNull())
-        .groupBy(fold("acc_id").alias("folded"), "object_key")
-        .agg(F.count(F.lit(1)).alias("c"))
+    pairs = scope.groupBy(fold("acc_id").alias("folded"), "object_key").agg(
+        F.count(F.lit(1)).alias("c")
     )
-    with_links = split_join(pairs, object_links(scope), ["object_key"], "n_links")
+    links = pairs.groupBy("object_key").agg(F.sum("c").alias("n_links"))
+    with_links = split_join(pairs, links, ["object_key"], "n_links")
     return with_links.groupBy("folded").agg(
         F.sum("c").alias("x"),
         F.max("n_links").alias("max_links"),

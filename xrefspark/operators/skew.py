@@ -37,14 +37,23 @@ def split_join(
     ``weight`` is a column of ``keyed`` that bounds how many ``big`` rows carry
     the key (for instance the key's row count, computed by a partial
     aggregation). ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+
+    The rows of ``big`` are tagged by a broadcast left join with the hot keys
+    and then split on the tag. A left join (unlike an anti join) is not pushed
+    below an aggregation, so when ``big`` is an aggregate, both branches reuse
+    its one shuffle instead of recomputing it.
     """
     budget = hot_key_rows(big.sparkSession)
-    hot = keyed.where(F.col(weight) > budget)
-    hot_keys = hot.select(*on)
-    cold = big.join(F.broadcast(hot_keys), on, "left_anti")
+    hot = keyed.where(F.col(weight) > budget).withColumn("_hot", F.lit(True))
+    tagged = big.join(F.broadcast(hot), on, "left")
+    cold = tagged.where(F.col("_hot").isNull()).select(*big.columns)
     if how == "left_anti":
         # Every hot key exists in ``keyed``, so big rows carrying one never survive.
         return cold.join(keyed, on, "left_anti")
-    hot_part = big.join(F.broadcast(hot), on, "inner" if how == "left" else how)
+    hot_rows = tagged.where(F.col("_hot").isNotNull())
+    if how == "left_semi":
+        hot_part = hot_rows.select(*big.columns)
+    else:
+        hot_part = hot_rows.drop("_hot")
     cold_part = cold.join(keyed, on, how)
-    return hot_part.unionByName(cold_part)
+    return hot_part.unionByName(cold_part.select(*hot_part.columns))
