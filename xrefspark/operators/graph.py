@@ -4,7 +4,7 @@ Label propagation over the edge table: every object starts labelled with its
 own key, every ID node with the smallest object it links to; each round an
 object takes the smallest label of its IDs and an ID the smallest label of its
 objects. Labels only decrease, so the rounds stop when the sum of labels stops
-changing (a scalar check, the only value brought to the driver). Each round's
+changing (a scalar check, the only value brought to the Spark driver). Each round's
 labels are checkpointed to the shared checkpoint folder, which keeps the lineage
 short and lets a lost executor recompute one round only. A component's label is
 its smallest object key.
@@ -34,15 +34,15 @@ def node_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select("node", "object_key").distinct().checkpoint(eager=True)
-    degree = edges.groupBy("object_key").agg(F.count(F.lit(1)).alias("degree"))
     nodes = edges.groupBy("node").agg(F.min("object_key").alias("label")).checkpoint(eager=True)
     total = _label_sum(nodes)
     while True:
+        # Edges are distinct, so an object's edge count is its degree, the weight
+        # that marks it hot for the join back to its IDs.
         objects = (
             edges.join(nodes, "node")
             .groupBy("object_key")
-            .agg(F.min("label").alias("label"))
-            .join(degree, "object_key")
+            .agg(F.min("label").alias("label"), F.count(F.lit(1)).alias("degree"))
         )
         updated = (
             split_join(edges, objects, ["object_key"], "degree")
