@@ -166,14 +166,17 @@ def stale_target_links(target: DataFrame, scope: DataFrame) -> DataFrame:
         .select("object_key", fold("acc_id").alias("folded"))
         .distinct()
     )
-    return (
-        target.select(
-            "accession_key", "acc_id", "object_key", "object_type_key",
-            fold("acc_id").alias("folded"),
-        )
+    cols = ["accession_key", "acc_id", "object_key", "object_type_key"]
+    # NULL-ID rows can never match; they bypass the join instead of all hashing
+    # to one partition.
+    unmatchable = target.where(F.col("acc_id").isNull()).select(*cols)
+    checked = (
+        target.where(F.col("acc_id").isNotNull())
+        .select(*cols, fold("acc_id").alias("folded"))
         .join(supported, ["object_key", "folded"], "left_anti")
-        .select("accession_key", "acc_id", "object_key", "object_type_key")
+        .select(*cols)
     )
+    return checked.unionByName(unmatchable)
 
 
 def delete_namespace(registry: DataFrame, namespaces: DataFrame, name: str) -> DataFrame:

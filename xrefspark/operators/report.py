@@ -27,15 +27,19 @@ def header_lines(config: LoadConfig) -> list[str]:
 def render_report(spark: SparkSession, discrepancies: DataFrame, config: LoadConfig) -> DataFrame:
     """(line_no, line): header, one line per discrepancy by rule then ID, blank line, total.
 
+    ``discrepancies`` may carry a ``tie`` column (see ``discrepancy_rows``) that
+    orders equal lines among themselves, which keeps the range partitions even.
+
     The body is numbered without a single-partition sort (see
     :func:`number_rows`, which checkpoints it); the total counts the numbered
     body, so the discrepancies are computed once.
     """
     head = header_lines(config)
     header = spark.createDataFrame([(i + 1, line) for i, line in enumerate(head)], LINES)
+    order = ["rule", "ext_id"] + (["tie"] if "tie" in discrepancies.columns else [])
     body = number_rows(
-        discrepancies.select("rule", "ext_id", "message"),
-        ["rule", "ext_id"],
+        discrepancies.select(*order, "message"),
+        order,
         "line_no",
         start=len(head) + 1,
     )

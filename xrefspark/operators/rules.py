@@ -141,23 +141,35 @@ def shared_object_ids(profile: DataFrame) -> DataFrame:
     return profile.where(F.col("shared")).select("ext_id")
 
 
-def discrepancies(feed: DataFrame, profile: DataFrame) -> DataFrame:
-    """Bag union of the three rules: (rule, ext_id, message)."""
+def discrepancy_rows(feed: DataFrame, profile: DataFrame) -> DataFrame:
+    """Bag union of the three rules: (rule, ext_id, message, tie).
+
+    ``tie`` is the feed line of a rule-1 row (0 for rules 2 and 3). It makes
+    every row's sort key unique, so ordering the report can spread a spelling
+    repeated on many lines over several range partitions.
+    """
+    feed = feed if "line_no" in feed.columns else feed.withColumn("line_no", F.lit(0).cast("bigint"))
 
-    def tag(df: DataFrame, rule: int) -> DataFrame:
+    def tag(df: DataFrame, rule: int, tie) -> DataFrame:
         return df.select(
             F.lit(rule).cast("int").alias("rule"),
             "ext_id",
             F.lit(RULE_MESSAGES[rule]).alias("message"),
+            tie.cast("bigint").alias("tie"),
         )
 
     return (
-        tag(unmatched_rows(feed, profile), 1)
-        .unionByName(tag(multi_match_ids(profile), 2))
-        .unionByName(tag(shared_object_ids(profile), 3))
+        tag(unmatched_rows(feed.select("line_no", "ext_id"), profile), 1, F.col("line_no"))
+        .unionByName(tag(multi_match_ids(profile), 2, F.lit(0)))
+        .unionByName(tag(shared_object_ids(profile), 3, F.lit(0)))
     )
 
 
+def discrepancies(feed: DataFrame, profile: DataFrame) -> DataFrame:
+    """Bag union of the three rules: (rule, ext_id, message)."""
+    return discrepancy_rows(feed, profile).select("rule", "ext_id", "message")
+
+
 def flagged_ids(profile: DataFrame) -> DataFrame:
     """Distinct spellings under any rule; case-sensitive."""
     return profile.where(F.col("outcome") != "accepted").select("ext_id")

@@ -91,7 +91,7 @@ def render_report(
     ctx = LoadContext(spark, tables_dir, config)
     profile = ctx.profile.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report = _render_report(spark, R.discrepancies(ctx.feed.select("ext_id"), profile), config)
+        report = _render_report(spark, R.discrepancy_rows(ctx.feed.select("line_no", "ext_id"), profile), config)
         text.write_lines(report, "line", out, ["line_no"])
     finally:
         profile.unpersist()

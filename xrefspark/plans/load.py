@@ -87,7 +87,7 @@ def reconcile(
     scope = R.scope_xref(registry, keys.source_namespace, keys.object_type)
     profile = R.profile_ids(feed.select("ext_id"), scope).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report = render_report(spark, R.discrepancies(feed.select("ext_id"), profile), config)
+        report = render_report(spark, R.discrepancy_rows(feed.select("line_no", "ext_id"), profile), config)
         text.write_lines(report, "line", report_path, ["line_no"])
         start = read_next_key(registry)
         keyed = K.assign_keys(
