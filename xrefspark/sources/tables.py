@@ -54,3 +54,42 @@ def staged_lines(id_feed: DataFrame) -> DataFrame:
 def feed_from_lines(lines: DataFrame) -> DataFrame:
     """A feed of (line_no, ext_id) from any source of ID lines."""
     return lines.select(F.col("line_no").cast("bigint"), F.col("ext_id"))
+
+
+def scan_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    name: str,
+    properties: dict[str, str],
+    split_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    partitions: int = 1,
+) -> DataFrame:
+    """Read one of the tables from a database with Spark's JDBC source, cast to its declared schema.
+
+    With ``split_column`` and ``bounds`` the read is split into ``partitions``
+    parallel range queries (for the registry, ``accession_key``); without them
+    one connection reads the whole table, which only suits the small lookups.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if split_column is not None and bounds is not None:
+        reader = (
+            reader.option("partitionColumn", split_column)
+            .option("lowerBound", bounds[0])
+            .option("upperBound", bounds[1])
+            .option("numPartitions", partitions)
+        )
+    df = reader.load()
+    schema = TABLES[name]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def append_jdbc_rows(rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Append registry rows to a database table through Spark's JDBC sink."""
+    writer = rows.write.format("jdbc").option("url", url).option("dbtable", table).mode("append")
+    for key, value in properties.items():
+        writer = writer.option(key, value)
+    writer.save()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -59,5 +60,7 @@ def read_partials(spark: SparkSession, state_dir: str, name: str, schema: Struct
     """All committed partials of one name (empty when no batch wrote any)."""
     try:
         return spark.read.schema(schema).parquet(f"{state_dir}/{name}").select(*schema.fieldNames())
-    except Exception:
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         return spark.createDataFrame([], schema)
