@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import golden
 from xrefspark.functions.ids import split_numeric, split_prefix
 from xrefspark.operators import graph as G
-from xrefspark.operators.numbering import number_rows
+from xrefspark.operators.numbering import first_rows, number_rows
 from xrefspark.operators.skew import HOT_KEY_ROWS_CONF
 from xrefspark.plans import checks, reconciliation
 from xrefspark.streaming.response_streams import fetch_sessions
@@ -136,3 +136,12 @@ def test_estimates_within_tolerance(spark, data_root):
         ranks = [i + 1 for i, v in enumerate(fan) if v == value]
         assert any(abs(rk - q * n) <= 0.01 * n for rk in ranks)
         assert top == fan[-1]
+
+
+@pytest.mark.parametrize("n", [1, 7, 60, 1000])
+def test_first_rows_equal_a_global_sort(spark, n):
+    rng = random.Random(n)
+    keys = rng.sample(range(10**6), 400)
+    df = spark.createDataFrame([(f"g{k}",) for k in keys], "ext_id STRING").repartition(6)
+    got = sorted(r["ext_id"] for r in first_rows(df, ["ext_id"], n, 3).collect())
+    assert got == sorted(f"g{k}" for k in keys)[:n]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xrefspark.functions.ids import fold, invalid_reason
+from xrefspark.operators.numbering import first_rows
 
 
 def validate_feed(id_feed: DataFrame) -> DataFrame:
@@ -100,9 +101,9 @@ def catalog_selection(catalog: DataFrame, organism: str) -> DataFrame:
 
 
 def select_feed(catalog: DataFrame, organism: str, max_rows: int | None) -> DataFrame:
-    """The selection in binary ID order, capped at ``max_rows`` (the job's own limit)."""
-    chosen = catalog_selection(catalog, organism).orderBy("ext_id")
-    return chosen.limit(max_rows) if max_rows is not None else chosen
+    """The selection's first ``max_rows`` IDs in binary order (the job's own cap); all without a cap."""
+    chosen = catalog_selection(catalog, organism)
+    return first_rows(chosen, ["ext_id"], max_rows) if max_rows is not None else chosen
 
 
 def feed_catalog_drift(feed: DataFrame, catalog: DataFrame, organism: str) -> DataFrame:

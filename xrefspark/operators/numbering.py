@@ -59,3 +59,22 @@ def number_rows(
         (start_col + F.col("_offset") + F.col("_row") - F.col("_first")).cast("bigint"),
     )
     return numbered.drop("_part", "_row", "_first", "_offset")
+
+
+def first_rows(df: DataFrame, order_by: list[str], n: int, partitions: int | None = None) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, without gathering them in one task.
+
+    Each partition sorts itself and keeps its own first ``n`` rows (no shuffle);
+    only those candidates are range-partitioned and numbered (see
+    :func:`number_rows`), and the first ``n`` numbers are kept. A single-task
+    top-n would merge up to ``n`` rows from every partition in one task.
+    """
+    local = (
+        df.sortWithinPartitions(*order_by)
+        .withColumn("_part", F.spark_partition_id().cast("bigint"))
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    # monotonically_increasing_id is (partition << 33) + position in the partition.
+    candidates = local.where(F.col("_row") - F.shiftleft(F.col("_part"), 33) < n).drop("_part", "_row")
+    numbered = number_rows(candidates, order_by, "_rank", 1, partitions)
+    return numbered.where(F.col("_rank") <= n).drop("_rank")
