@@ -76,3 +76,11 @@ def test_counts(spark, tables):
     assert counts == {1: (5, 4), 2: (3, 3), 3: (3, 3)}
     overlap = {r["rule_set"]: (r["n_spellings"], r["n_report_rows"]) for r in reconciliation.rule_overlap(spark, tables).collect()}
     assert overlap == {"1": (4, 5), "2": (2, 2), "3": (2, 2), "2,3": (1, 2), "accepted": (5, 0)}
+
+
+def test_unmatched_spellings_found_elsewhere(spark, tables):
+    from xrefspark.plans import checks
+
+    got = sorted(tuple(r) for r in checks.unmatched_elsewhere(spark, tables).collect())
+    # '600' is a link of another object type, '700' of another namespace, '999' an old target row.
+    assert got == [("600", 10, 2, 1, 1), ("700", 30, 1, 1, 1), ("999", 20, 2, 1, 1)]

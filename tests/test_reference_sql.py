@@ -26,6 +26,8 @@ CASES = [
     (checks.registry_link_repeats, checks.REGISTRY_LINK_REPEATS_SQL),
     (checks.delete_namespace, checks.DELETE_NAMESPACE_SQL),
     (checks.select_feed, checks.SELECT_FEED_SQL),
+    (checks.unmatched_elsewhere, checks.UNMATCHED_ELSEWHERE_SQL),
+    (checks.discrepancies_by_prefix, checks.DISCREPANCIES_BY_PREFIX_SQL),
     (reconciliation.id_profile, reconciliation.ID_PROFILE_SQL),
     (reconciliation.scope_xref, reconciliation.SCOPE_XREF_SQL),
     (reconciliation.match_ids, reconciliation.MATCH_IDS_SQL),

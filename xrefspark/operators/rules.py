@@ -251,3 +251,24 @@ def id_fanout_histogram(profile: DataFrame) -> DataFrame:
     return profile.groupBy("x").agg(
         F.count(F.lit(1)).alias("n_spellings"), F.sum("f").cast("bigint").alias("n_lines")
     )
+
+
+def unmatched_elsewhere(profile: DataFrame, registry: DataFrame) -> DataFrame:
+    """Where unmatched spellings do occur: per spelling, namespace and object type of the registry.
+
+    The unmatched spellings are few next to the registry; the registry is
+    semi-joined to their folded texts first (adaptive execution broadcasts the
+    small side when its measured size allows), so only matching rows are
+    grouped.
+    """
+    unmatched = profile.where(F.col("x") == 0).select("ext_id", fold("ext_id").alias("folded"))
+    rows = registry.where(F.col("acc_id").isNotNull()).select(
+        fold("acc_id").alias("folded"), "namespace_key", "object_type_key", "object_key"
+    )
+    hits = rows.join(unmatched.select("folded").distinct(), "folded", "left_semi")
+    per_text = hits.groupBy("folded", "namespace_key", "object_type_key").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("object_key").alias("n_objects")
+    )
+    return unmatched.join(per_text, "folded").select(
+        "ext_id", "namespace_key", "object_type_key", "n_rows", "n_objects"
+    )

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xrefspark.config import DEFAULT_CONFIG, LoadConfig
-from xrefspark.functions.ids import fold
+from xrefspark.functions.ids import fold, split_prefix
 from xrefspark.operators import approx as A
 from xrefspark.operators import feed_checks as FC
 from xrefspark.operators import graph as G
 from xrefspark.operators import registry_checks as RC
+from xrefspark.operators import rules as R
 from xrefspark.plans.context import FEED_SQL, SCOPE_SQL, LoadContext, with_profile
-from xrefspark.plans.reconciliation import SPLIT_ACCESSION_SQL
+from xrefspark.plans.reconciliation import DISCREPANCIES_SQL, SPLIT_ACCESSION_SQL
 from xrefspark.sources import xml as X
 from xrefspark.sources.tables import Tables
 
@@ -125,6 +126,21 @@ def unmatched_catalog_genes(spark: SparkSession, tables_dir: str, config: LoadCo
     return FC.unmatched_catalog_genes(ctx.profile, ctx.tables.gene_catalog)
 
 
+def unmatched_elsewhere(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Unmatched feed spellings found, ignoring case, in other namespaces or object types."""
+    ctx = LoadContext(spark, tables_dir, config)
+    return R.unmatched_elsewhere(ctx.profile, ctx.registry)
+
+
+def discrepancies_by_prefix(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Report entries and distinct spellings per rule and ID prefix (the text before the trailing digits)."""
+    ctx = LoadContext(spark, tables_dir, config)
+    rows = R.discrepancies(ctx.feed.select("ext_id"), ctx.profile)
+    return rows.groupBy("rule", split_prefix("ext_id").alias("prefix")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("ext_id").alias("n_ids")
+    )
+
+
 def extract_xml_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IDs of the successful saved responses, in document order, as written."""
     return X.extract_xml_ids(Tables(spark, tables_dir).search_response)
@@ -351,3 +367,20 @@ APPROX_OBJECT_FANOUT_MAX_SQL = f"""
 WITH scope AS ({SCOPE_SQL})
 SELECT max(n) AS max_links FROM (SELECT count(*) AS n FROM scope GROUP BY object_key)
 """
+
+UNMATCHED_ELSEWHERE_SQL = with_profile(
+    """
+SELECT p.ext_id, a.namespace_key, a.object_type_key, count(*) AS n_rows,
+       count(DISTINCT a.object_key) AS n_objects
+FROM profile p JOIN accession a ON lower(a.acc_id) = lower(p.ext_id)
+WHERE p.x = 0
+GROUP BY p.ext_id, a.namespace_key, a.object_type_key
+"""
+)
+
+DISCREPANCIES_BY_PREFIX_SQL = f"""
+WITH d AS ({DISCREPANCIES_SQL})
+SELECT rule, left(ext_id, length(ext_id) - length(regexp_extract(ext_id, '([0-9]+)$', 1))) AS prefix,
+       count(*) AS n_rows, count(DISTINCT ext_id) AS n_ids
+FROM d GROUP BY 1, 2
+"""
