@@ -81,7 +81,8 @@ def write_tables(folder, links=REGISTRY_LINKS, feed=FEED, lookups=None):
             "object_type_key", "is_private", "is_preferred", "created_by_key", "modified_by_key",
             "creation_date", "modification_date",
         ],
-    ).astype({"accession_key": "int64", "numeric_part": "Int64", "namespace_key": "int32",
+    ).astype({"accession_key": "int64", "acc_id": "string", "prefix_part": "string",
+              "numeric_part": "Int64", "namespace_key": "int32",
               "object_key": "int64", "object_type_key": "int32", "is_private": "int32",
               "is_preferred": "int32", "created_by_key": "int32", "modified_by_key": "int32"})
     reg.to_parquet(f"{folder}/accession.parquet", index=False)
@@ -92,10 +93,10 @@ def write_tables(folder, links=REGISTRY_LINKS, feed=FEED, lookups=None):
     }
     pd.DataFrame(
         [(k, n, None) for k, n in lookups["logical_db"]], columns=["namespace_key", "name", "description"]
-    ).astype({"namespace_key": "int32"}).to_parquet(f"{folder}/logical_db.parquet", index=False)
+    ).astype({"namespace_key": "int32", "name": "string", "description": "string"}).to_parquet(f"{folder}/logical_db.parquet", index=False)
     pd.DataFrame(
         [(k, n, None) for k, n in lookups["object_type"]], columns=["object_type_key", "name", "table_name"]
-    ).astype({"object_type_key": "int32"}).to_parquet(f"{folder}/object_type.parquet", index=False)
+    ).astype({"object_type_key": "int32", "name": "string", "table_name": "string"}).to_parquet(f"{folder}/object_type.parquet", index=False)
     pd.DataFrame(
         [(k, f"user{k}", n, True) for k, n in lookups["load_user"]], columns=["user_key", "login", "name", "is_active"]
     ).astype({"user_key": "int32"}).to_parquet(f"{folder}/load_user.parquet", index=False)
@@ -103,7 +104,7 @@ def write_tables(folder, links=REGISTRY_LINKS, feed=FEED, lookups=None):
     pd.DataFrame(
         [(e, i + 1, start + pd.Timedelta(minutes=5 * i)) for i, e in enumerate(feed)],
         columns=["ext_id", "line_no", "fetched_at"],
-    ).astype({"line_no": "int64"}).to_parquet(
+    ).astype({"line_no": "int64", "ext_id": "string"}).to_parquet(
         f"{folder}/id_feed.parquet", index=False, coerce_timestamps="us", allow_truncated_timestamps=True
     )
     return folder

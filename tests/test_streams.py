@@ -33,3 +33,37 @@ def test_stream_first_seen_counts_copies(spark, data_root, tmp_path):
     feed = spark.read.parquet(f"{tables}/id_feed.parquet").groupBy("ext_id").agg(F.count("*").alias("n"))
     expected = {r["ext_id"]: r["n"] for r in feed.collect() if r["ext_id"] and not any(c in r["ext_id"] for c in "\t\n\r")}
     assert got == expected
+
+
+def test_restart_resumes_without_loss_or_double_counting(spark, data_root, tmp_path):
+    """Lines arrive as files over two runs sharing one checkpoint; the result equals the batch profile."""
+    import shutil
+
+    import pandas as pd
+
+    source = data_root / "sf0.01"
+    feed = pd.read_parquet(source / "id_feed.parquet")
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    for name in ("accession", "logical_db", "object_type"):
+        shutil.copy(source / f"{name}.parquet", incoming / f"{name}.parquet")
+    chunks = [feed.iloc[i::3] for i in range(3)]
+    state = str(tmp_path / "state")
+
+    def add(i):
+        chunks[i].to_parquet(incoming / f"id_feed_{i}.parquet", index=False, coerce_timestamps="us")
+
+    def streamed():
+        counts = feed_streams.stream_spelling_counts_from(spark, str(incoming), "id_feed_*.parquet", state)
+        return sorted(tuple(r) for r in counts.collect())
+
+    add(0)
+    add(1)
+    streamed()
+    add(2)
+    final = streamed()
+    again = streamed()
+    valid = feed[(feed.ext_id != "") & ~feed.ext_id.str.contains("\t|\n|\r")]
+    expected = sorted((k, int(v)) for k, v in valid.groupby("ext_id").size().items())
+    assert final == expected
+    assert again == expected

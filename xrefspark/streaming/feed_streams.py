@@ -48,12 +48,21 @@ def line_times_partial(batch: DataFrame) -> DataFrame:
     return batch.groupBy("line_no", "ext_id", "fetched_at").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
+def stream_spelling_counts_from(spark: SparkSession, folder: str, files: str, state_dir: str) -> DataFrame:
+    """Feed rows per spelling over ID list files arriving in ``folder``.
+
+    Running again with the same ``state_dir`` processes only files that arrived
+    since, and the merged counts never include a file twice.
+    """
+    run_to_end(read_stream(spark, folder, ID_FEED, files), {"spellings": spelling_counts_partial}, state_dir)
+    partials = read_partials(spark, state_dir, "spellings", SPELLING_COUNTS)
+    return partials.groupBy("ext_id").agg(F.sum("f").cast("bigint").alias("f"))
+
+
 def stream_spelling_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Feed rows per spelling over the streamed ID list (f of the profile)."""
     state = state_dir or run_folder(spark, "stream_feed")
-    run_to_end(read_stream(spark, tables_dir, ID_FEED, "id_feed.parquet"), {"spellings": spelling_counts_partial}, state)
-    partials = read_partials(spark, state, "spellings", SPELLING_COUNTS)
-    return partials.groupBy("ext_id").agg(F.sum("f").cast("bigint").alias("f"))
+    return stream_spelling_counts_from(spark, tables_dir, "id_feed.parquet", state)
 
 
 def stream_id_profile(
