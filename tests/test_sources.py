@@ -87,3 +87,35 @@ def test_last_line_without_line_feed(spark, tmp_path):
     (tmp_path / "list" / "part-00000.txt").write_text("1\n\n 2 \r\n3")
     got = [(r["line_no"], r["ext_id"]) for r in text.read_id_list(spark, str(tmp_path / "list")).orderBy("line_no").collect()]
     assert got == [(1, "1"), (2, ""), (3, " 2 \r"), (4, "3")]
+
+
+def brute_ids(body):
+    """IDs of one body with the standard-library DOM: each Id's first text node, in document order."""
+    import re
+    from xml.dom import minidom
+
+    doc = minidom.parseString(re.sub(r"(?s)<!DOCTYPE(?:[^\[>]|\[.*?\])*>", "", body).encode("utf-8"))
+    out = []
+    for element in doc.getElementsByTagName("Id"):
+        texts = [n for n in element.childNodes if n.nodeType in (n.TEXT_NODE, n.CDATA_SECTION_NODE)]
+        out.append(texts[0].data)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_extraction_matches_a_dom_parse_of_the_saved_responses(spark, data_root, folder):
+    from xrefspark.plans import checks, jobs
+
+    tables = data_root / folder
+    saved = pd.read_parquet(tables / "search_response.parquet")
+    ok = saved[saved.http_status == 200]
+    expected = sorted((int(d), i, e) for d, body in zip(ok.doc_id, ok.xml) for i, e in enumerate(brute_ids(body)))
+    got = sorted(tuple(r) for r in checks.extract_xml_ids(spark, str(tables)).collect())
+    assert got == expected
+    stats = {r["doc_id"]: (r["n_ids"], r["n_distinct"], r["n_padded"]) for r in checks.response_page_stats(spark, str(tables)).collect()}
+    for d, body in zip(ok.doc_id, ok.xml):
+        ids = brute_ids(body)
+        padded = sum(1 for e in ids if e[:1].isspace() or e[-1:].isspace())
+        assert stats[int(d)] == (len(ids), len(set(ids)), padded)
+    listed = [r["ext_id"] for r in jobs.fetch_feed_ids(spark, str(tables)).orderBy("line_no").collect()]
+    assert listed == [e for _, _, e in expected]
