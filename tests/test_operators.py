@@ -145,3 +145,17 @@ def test_first_rows_equal_a_global_sort(spark, n):
     df = spark.createDataFrame([(f"g{k}",) for k in keys], "ext_id STRING").repartition(6)
     got = sorted(r["ext_id"] for r in first_rows(df, ["ext_id"], n, 3).collect())
     assert got == sorted(f"g{k}" for k in keys)[:n]
+
+
+def test_long_chains_converge_in_few_rounds(spark, monkeypatch):
+    sums = []
+    original = G._label_sum
+    monkeypatch.setattr(G, "_label_sum", lambda labels: sums.append(1) or original(labels))
+    n = 300
+    edges = spark.createDataFrame(
+        [(f"i{i}", i) for i in range(n)] + [(f"i{i}", i + 1) for i in range(n)], "node STRING, object_key BIGINT"
+    )
+    rows = spark.createDataFrame([(i, 1) for i in range(n + 1)], "object_key BIGINT, n_rows BIGINT")
+    stats, _ = G.components(edges, rows)
+    assert [tuple(r) for r in stats.collect()] == [(0, n, n + 1, n + 1)]
+    assert len(sums) - 1 <= 12

@@ -2,8 +2,8 @@
 
 Label propagation over the edge table: every object starts labelled with its
 own key, every ID node with the smallest object it links to; each round an
-object takes the smallest label of its IDs and an ID the smallest label of its
-objects. Labels only decrease, so the rounds stop when the sum of labels stops
+object takes the smallest label of its IDs, then the label of the object that
+label names (pointer jumping), and an ID the smallest label of its objects. Labels only decrease, so the rounds stop when the sum of labels stops
 changing (a scalar check, the only value brought to the Spark driver). Each round's
 labels are checkpointed to the shared checkpoint folder, which keeps the lineage
 short and lets a lost executor recompute one round only. A component's label is
@@ -27,6 +27,23 @@ def _label_sum(labels: DataFrame):
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("s")).first()["s"]
 
 
+def _jump(objects: DataFrame) -> DataFrame:
+    """Pointer jumping: each object takes the label of the object its label names.
+
+    A label is itself an object key of the same component, so replacing it by
+    that object's label keeps it in the component and only lowers it; chains
+    then collapse in a logarithmic number of rounds instead of one round per
+    two hops. All objects of a large component name the same label, so that
+    join splits hot labels out by their fan-in.
+    """
+    fan_in = objects.groupBy("label").agg(F.count(F.lit(1)).alias("fan_in"))
+    parents = objects.select(F.col("object_key").alias("label"), F.col("label").alias("parent")).join(
+        fan_in, "label"
+    )
+    jumped = split_join(objects, parents, ["label"], "fan_in", "left")
+    return jumped.select("object_key", F.coalesce("parent", "label").alias("label"), "degree")
+
+
 def node_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(node, label) and (object_key, label) for every node and object with an edge.
 
@@ -39,7 +56,7 @@ def node_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     while True:
         # Edges are distinct, so an object's edge count is its degree, the weight
         # that marks it hot for the join back to its IDs.
-        objects = (
+        objects = _jump(
             edges.join(nodes, "node")
             .groupBy("object_key")
             .agg(F.min("label").alias("label"), F.count(F.lit(1)).alias("degree"))
