@@ -92,7 +92,7 @@ def render_report(
     profile = ctx.profile.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = _render_report(spark, R.discrepancy_rows(ctx.feed.select("line_no", "ext_id"), profile), config)
-        text.write_lines(report, "line", out, ["line_no"])
+        text.write_lines(report, "line", out, ["line_no"], ordered_partitions=True)
     finally:
         profile.unpersist()
     return text.read_lines(spark, out)
@@ -103,7 +103,7 @@ def write_bulk_file(
 ) -> DataFrame:
     """Write the new registry rows as a bulk file; return (accession_key, line) read back."""
     out = out_dir or run_folder(spark, "bulk")
-    text.write_bulk_file(new_rows(LoadContext(spark, tables_dir, config)), out)
+    text.write_bulk_file(new_rows(LoadContext(spark, tables_dir, config)), out, ordered_partitions=True)
     return text.bulk_file_lines(spark, out)
 
 

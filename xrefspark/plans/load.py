@@ -88,7 +88,7 @@ def reconcile(
     profile = R.profile_ids(feed.select("ext_id"), scope).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = render_report(spark, R.discrepancy_rows(feed.select("line_no", "ext_id"), profile), config)
-        text.write_lines(report, "line", report_path, ["line_no"])
+        text.write_lines(report, "line", report_path, ["line_no"], ordered_partitions=True)
         start = read_next_key(registry)
         keyed = K.assign_keys(
             R.exclude_flagged(profile), F.lit(start).cast("bigint")
@@ -96,7 +96,7 @@ def reconcile(
         rows = K.build_accession_rows(
             keyed, keys.target_namespace, keys.object_type, keys.load_user, config.load_date
         )
-        text.write_bulk_file(rows, bulk_path)
+        text.write_bulk_file(rows, bulk_path, ordered_partitions=True)
         counts = R.load_counts(profile).first()
     finally:
         profile.unpersist()

@@ -29,12 +29,19 @@ def write_lines(
     path: str,
     order_by: list[str],
     max_lines_per_file: int = MAX_LINES_PER_FILE,
+    ordered_partitions: bool = False,
 ) -> None:
-    """Write one text line per row in ``order_by`` order, replacing earlier output."""
+    """Write one text line per row in ``order_by`` order, replacing earlier output.
+
+    With ``ordered_partitions`` the rows are already range-partitioned in
+    ``order_by`` order (as :func:`number_rows` leaves them, or a union of such
+    parts in order), so each partition only sorts itself and the global sort,
+    with its sampling job and full shuffle, is skipped.
+    """
     value = F.col(line) if isinstance(line, str) else line
+    ordered = df.sortWithinPartitions(*order_by) if ordered_partitions else df.orderBy(*order_by)
     (
-        df.orderBy(*order_by)
-        .select(value.alias("value"))
+        ordered.select(value.alias("value"))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_lines_per_file)
         .text(path)
@@ -95,10 +102,17 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).select("line_no", F.col("line").alias("ext_id"))
 
 
-def write_bulk_file(rows: DataFrame, path: str) -> None:
-    """Registry rows as 13 tab-separated fields per line, in key order, replacing earlier output."""
+def write_bulk_file(rows: DataFrame, path: str, ordered_partitions: bool = False) -> None:
+    """Registry rows as 13 tab-separated fields per line, in key order, replacing earlier output.
+
+    ``ordered_partitions`` as in :func:`write_lines`: true for rows keyed by
+    :func:`assign_keys`, whose partitions already follow key order.
+    """
     check_single_line(rows, "acc_id", "\t\n\r")
-    write_lines(rows.select("accession_key", bulk_line().alias("line")), "line", path, ["accession_key"])
+    write_lines(
+        rows.select("accession_key", bulk_line().alias("line")), "line", path, ["accession_key"],
+        ordered_partitions=ordered_partitions,
+    )
 
 
 def parse_bulk_lines(lines: DataFrame) -> DataFrame:
