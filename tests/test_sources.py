@@ -119,3 +119,33 @@ def test_extraction_matches_a_dom_parse_of_the_saved_responses(spark, data_root,
         assert stats[int(d)] == (len(ids), len(set(ids)), padded)
     listed = [r["ext_id"] for r in jobs.fetch_feed_ids(spark, str(tables)).orderBy("line_no").collect()]
     assert listed == [e for _, _, e in expected]
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_validation_and_feed_diff_match_brute_force(spark, data_root, folder):
+    import collections
+    from xml.parsers.expat import ExpatError
+
+    from xrefspark.plans import checks
+
+    tables = data_root / folder
+    saved = pd.read_parquet(tables / "search_response.parquet")
+    expected_problems = {}
+    ids = []
+    for d, status, body in zip(saved.doc_id, saved.http_status, saved.xml):
+        if status != 200:
+            expected_problems[int(d)] = "failed request"
+            continue
+        try:
+            ids.extend(brute_ids(body))
+        except ExpatError:
+            expected_problems[int(d)] = "not well-formed"
+        except IndexError:
+            expected_problems[int(d)] = "empty Id"
+    got = {r["doc_id"]: r["problem"] for r in checks.validate_responses(spark, str(tables)).collect()}
+    assert got == expected_problems
+    feed = pd.read_parquet(tables / "id_feed.parquet").ext_id
+    feed = feed[(feed != "") & ~feed.str.contains("\t|\n|\r")]
+    left, right = collections.Counter(ids), collections.Counter(feed)
+    expected = sorted((k, left[k], right[k]) for k in set(left) | set(right) if left[k] != right[k])
+    assert sorted(tuple(r) for r in checks.response_feed_diff(spark, str(tables)).collect()) == expected

@@ -73,7 +73,8 @@ def catalog_fetch_feed_ids(
     chosen = FC.select_feed(Tables(spark, tables_dir).gene_catalog, config.organism, config.max_feed_ids)
     if chosen.isEmpty():
         raise EmptyListError("the catalog selection is empty")
-    text.write_id_list(chosen, out, ["ext_id"])
+    # A capped selection comes out of the range-partitioned numbering, already in ID order.
+    text.write_id_list(chosen, out, ["ext_id"], ordered_partitions=config.max_feed_ids is not None)
     return text.read_id_list(spark, out)
 
 

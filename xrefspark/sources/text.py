@@ -91,10 +91,10 @@ def check_single_line(df: DataFrame, column: str, separators: str = "\n\r") -> N
         raise BadLineError(f"a value of {column} holds a separator and cannot be written as one field")
 
 
-def write_id_list(ids: DataFrame, path: str, order_by: list[str]) -> None:
+def write_id_list(ids: DataFrame, path: str, order_by: list[str], ordered_partitions: bool = False) -> None:
     """Write ``ext_id`` one per line in order, replacing earlier output."""
     check_single_line(ids, "ext_id")
-    write_lines(ids, "ext_id", path, order_by)
+    write_lines(ids, "ext_id", path, order_by, ordered_partitions=ordered_partitions)
 
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
