@@ -159,3 +159,61 @@ def test_long_chains_converge_in_few_rounds(spark, monkeypatch):
     stats, _ = G.components(edges, rows)
     assert [tuple(r) for r in stats.collect()] == [(0, n, n + 1, n + 1)]
     assert len(sums) - 1 <= 12
+
+
+def test_components_of_the_real_registry_match_union_find(spark, data_root):
+    import pandas as pd
+
+    tables = data_root / "sf0.01"
+    acc = pd.read_parquet(tables / "accession.parquet")
+    links = acc[acc.acc_id.notna()]
+    edges = set(zip(zip(links.namespace_key, links.acc_id.str.lower()), links.object_key))
+    objects = acc.groupby("object_key").size().to_dict()
+    expected = {c for c in brute_components(edges, objects) if c[2] >= 2}
+    got = {(r["component"], r["n_ids"], r["n_objects"], r["n_rows"]) for r in checks.registry_components(spark, str(tables)).collect()}
+    assert got == expected
+
+    scope = acc[(acc.namespace_key == 23) & (acc.object_type_key == 2)]
+    scope_links = scope[scope.acc_id.notna()]
+    scope_edges = set(zip(scope_links.acc_id.str.lower(), scope_links.object_key))
+    scope_objects = scope.groupby("object_key").size().to_dict()
+    expected_scope = brute_components(scope_edges, scope_objects)
+    got_scope = {tuple(r) for r in checks.xref_components(spark, str(tables)).collect()}
+    assert got_scope == expected_scope
+
+
+def test_feed_clusters_use_the_component_of_the_folded_text(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    stats = {r["component"]: (r["n_ids"], r["n_objects"]) for r in checks.xref_components(spark, tables).collect()}
+    profile = {r["ext_id"]: r for r in reconciliation.id_profile(spark, tables).collect()}
+    clusters = checks.feed_ambiguity_clusters(spark, tables).collect()
+    assert {r["ext_id"] for r in clusters} == {e for e, p in profile.items() if p["x"] >= 1}
+    for r in clusters:
+        assert stats[r["component"]] == (r["n_ids"], r["n_objects"])
+        assert r["outcome"] == profile[r["ext_id"]]["outcome"]
+        assert r["component"] <= profile[r["ext_id"]]["object_key"]
+
+
+def test_fetch_sessions_of_the_saved_responses(spark, data_root, tmp_path):
+    import pandas as pd
+
+    from xrefspark.streaming.response_streams import stream_fetch_sessions
+
+    tables = data_root / "sf0.1"
+    saved = pd.read_parquet(tables / "search_response.parquet").sort_values(["fetched_at", "doc_id"])
+    sessions, current, last = [], [], None
+    for t, status in zip(saved.fetched_at, saved.http_status):
+        if last is not None and (t - last) > pd.Timedelta(minutes=30):
+            sessions.append(current)
+            current = []
+        current.append((t, status))
+        last = t
+    sessions.append(current)
+    expected = sorted(
+        (s[0][0].tz_convert(None).isoformat(), len(s), sum(1 for _, st in s if st != 200)) for s in sessions
+    )
+    got = sorted(
+        (r["session_start"].isoformat(), r["n_responses"], r["n_failed"])
+        for r in stream_fetch_sessions(spark, str(tables), str(tmp_path / "s")).collect()
+    )
+    assert got == expected
