@@ -2,8 +2,10 @@
 
 Label propagation over the edge table: every object starts labelled with its
 own key, every ID node with the smallest object it links to; each round an
-object takes the smallest label of its IDs, then the label of the object that
-label names (pointer jumping), and an ID the smallest label of its objects. Labels only decrease, so the rounds stop when the sum of labels stops
+object takes the smallest label of its IDs and an ID the smallest label of its
+objects. From the fourth round on, an object also takes the label of the object
+its label names (pointer jumping), so long chains collapse in a logarithmic
+number of rounds. Labels only decrease, so the rounds stop when the sum of labels stops
 changing (a scalar check, the only value brought to the Spark driver). Each round's
 labels are checkpointed to the shared checkpoint folder, which keeps the lineage
 short and lets a lost executor recompute one round only. A component's label is
@@ -23,6 +25,9 @@ from xrefspark.operators.skew import split_join
 from xrefspark.session import checkpoint_root
 
 
+JUMP_AFTER_ROUNDS = 3
+
+
 def _label_sum(labels: DataFrame):
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("s")).first()["s"]
 
@@ -53,14 +58,20 @@ def node_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = edges.select("node", "object_key").distinct().checkpoint(eager=True)
     nodes = edges.groupBy("node").agg(F.min("object_key").alias("label")).checkpoint(eager=True)
     total = _label_sum(nodes)
+    rounds = 0
     while True:
         # Edges are distinct, so an object's edge count is its degree, the weight
         # that marks it hot for the join back to its IDs.
-        objects = _jump(
+        objects = (
             edges.join(nodes, "node")
             .groupBy("object_key")
             .agg(F.min("label").alias("label"), F.count(F.lit(1)).alias("degree"))
         )
+        # Shallow graphs settle in a couple of plain rounds; jumping starts only
+        # when they have not, which is when chains are long.
+        if rounds >= JUMP_AFTER_ROUNDS:
+            objects = _jump(objects)
+        rounds += 1
         updated = (
             split_join(edges, objects, ["object_key"], "degree")
             .groupBy("node")
