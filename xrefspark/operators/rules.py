@@ -104,7 +104,7 @@ def profile_from_counts(counts: DataFrame, scope: DataFrame) -> DataFrame:
     )
 
 
-def _many(profile: DataFrame):
+def _many():
     # f * x > 1 for x >= 1, written without the product so it cannot overflow.
     return (F.col("x") >= 1) & ((F.col("f") > 1) | (F.col("x") > 1))
 
@@ -133,7 +133,7 @@ def unmatched_rows(feed: DataFrame, profile: DataFrame) -> DataFrame:
 
 def multi_match_ids(profile: DataFrame) -> DataFrame:
     """Rule 2: spellings with more than one joined feed-to-scope row."""
-    return profile.where(_many(profile)).select("ext_id")
+    return profile.where(_many()).select("ext_id")
 
 
 def shared_object_ids(profile: DataFrame) -> DataFrame:
@@ -182,7 +182,7 @@ def exclude_flagged(profile: DataFrame) -> DataFrame:
 
 def rule_sets(profile: DataFrame) -> DataFrame:
     """Per spelling, the rules it breaks ('1', '2', '3', '2,3') or 'accepted', with its report rows."""
-    many = _many(profile)
+    many = _many()
     shared = F.col("shared")
     rule_set = (
         F.when(F.col("x") == 0, F.lit("1"))
@@ -211,7 +211,7 @@ def rule_overlap(profile: DataFrame) -> DataFrame:
 
 def discrepancy_counts(profile: DataFrame) -> DataFrame:
     """Three rows, rules 1 to 3, with report rows and distinct spellings (zeros kept)."""
-    many = _many(profile)
+    many = _many()
     one = F.col("x") == 0
     totals = profile.agg(
         F.sum(F.when(one, F.col("f")).otherwise(0)).alias("r1_rows"),
@@ -235,7 +235,7 @@ def discrepancy_counts(profile: DataFrame) -> DataFrame:
 
 def load_counts(profile: DataFrame) -> DataFrame:
     """One row: report entries and accepted links, both from the profile."""
-    many = _many(profile)
+    many = _many()
     entries = (
         F.when(F.col("x") == 0, F.col("f")).otherwise(0)
         + many.cast("bigint")

@@ -51,11 +51,6 @@ def staged_lines(id_feed: DataFrame) -> DataFrame:
     return id_feed.where(is_valid_feed_id("ext_id"))
 
 
-def feed_from_lines(lines: DataFrame) -> DataFrame:
-    """A feed of (line_no, ext_id) from any source of ID lines."""
-    return lines.select(F.col("line_no").cast("bigint"), F.col("ext_id"))
-
-
 def scan_jdbc_table(
     spark: SparkSession,
     url: str,

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from xrefspark.functions.text import bulk_line
 from xrefspark.schemas import REGISTRY
@@ -164,6 +163,3 @@ def bulk_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(
         F.split(F.col("line"), "\t", 2)[0].cast("bigint").alias("accession_key"), "line"
     )
-
-
-TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
