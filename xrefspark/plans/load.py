@@ -31,6 +31,7 @@ from xrefspark.operators.report import render_report
 from xrefspark.sources import registry as reg
 from xrefspark.sources import snapshots
 from xrefspark.sources import text
+from xrefspark.functions.ids import is_valid_feed_id
 from xrefspark.sources.tables import staged_lines
 
 
@@ -258,28 +259,40 @@ def dry_run(
 ) -> DataFrame:
     """One row of the load's checks and counts; writes nothing.
 
-    Each figure is a scalar subquery over the same inputs, gathered in one
-    projection (no join of one-row tables).
+    Each input is read once: one aggregation over the ID list (lines, invalid
+    and valid lines), one over the profile (report entries and accepted links)
+    and one over the registry (next key and target rows). Each yields a struct
+    used as a scalar subquery, so no one-row tables are joined.
     """
     keys = resolve_config(spark, lookups, config)
     lines = id_lines.select("line_no", "ext_id")
-    feed = staged_lines(lines)
+    valid = is_valid_feed_id("ext_id")
+    feed_counts = lines.select(
+        F.struct(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count(F.when(~valid, True)).alias("n_invalid"),
+            F.count(F.when(valid, True)).alias("n_feed"),
+        )
+    ).scalar()
     scope = R.scope_xref(registry, keys.source_namespace, keys.object_type)
-    counts = R.load_counts(R.profile_ids(feed.select("ext_id"), scope))
-    n_feed = feed.select(F.count(F.lit(1))).scalar()
-    n_assoc = counts.select("n_associations").scalar()
+    counts = R.load_counts(R.profile_ids(staged_lines(lines).select("ext_id"), scope))
+    load = counts.select(F.struct("n_discrepancies", "n_associations")).scalar()
+    target = F.col("namespace_key") == F.lit(keys.target_namespace)
+    reg_counts = registry.select(
+        F.struct(
+            (F.max("accession_key") + 1).cast("bigint").alias("next_key"),
+            F.count(F.when(target, True)).alias("n_target_rows"),
+        )
+    ).scalar()
     return spark.range(1).select(
-        lines.select(F.count(F.lit(1))).scalar().alias("n_lines"),
-        validate_feed(lines).select(F.count(F.lit(1))).scalar().alias("n_invalid"),
-        n_feed.alias("n_feed"),
-        counts.select("n_discrepancies").scalar().alias("n_discrepancies"),
-        n_assoc.alias("n_associations"),
-        K.next_key(registry.select("accession_key")).scalar().alias("next_key"),
-        registry.where(F.col("namespace_key") == F.lit(keys.target_namespace))
-        .select(F.count(F.lit(1)))
-        .scalar()
-        .alias("n_target_rows"),
-        ((n_feed > 0) & (n_assoc > 0)).alias("would_refresh"),
+        feed_counts["n_lines"].alias("n_lines"),
+        feed_counts["n_invalid"].alias("n_invalid"),
+        feed_counts["n_feed"].alias("n_feed"),
+        load["n_discrepancies"].alias("n_discrepancies"),
+        load["n_associations"].alias("n_associations"),
+        reg_counts["next_key"].alias("next_key"),
+        reg_counts["n_target_rows"].alias("n_target_rows"),
+        ((feed_counts["n_feed"] > 0) & (load["n_associations"] > 0)).alias("would_refresh"),
     )
 
 
