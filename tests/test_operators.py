@@ -41,10 +41,12 @@ def test_hot_keys_take_the_broadcast_path_with_the_same_result(spark, data_root)
     try:
         split = sorted(tuple(r) for r in reconciliation.discrepancies(spark, tables).collect())
         profile = sorted(tuple(r) for r in reconciliation.id_profile(spark, tables).collect())
+        salted = sorted(tuple(r) for r in reconciliation.match_ids(spark, tables).collect())
     finally:
         spark.conf.unset(HOT_KEY_ROWS_CONF)
     assert split == plain
     assert profile == sorted(tuple(r) for r in reconciliation.id_profile(spark, tables).collect())
+    assert salted == sorted(tuple(r) for r in reconciliation.match_ids(spark, tables).collect())
 
 
 def brute_components(edges, objects):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from xrefspark.config import RULE_MESSAGES
 from xrefspark.functions.ids import fold
-from xrefspark.operators.skew import split_join
+from xrefspark.operators.skew import salted_join, split_join
 
 
 def scope_xref(registry: DataFrame, namespace_key: int, object_type_key: int) -> DataFrame:
@@ -113,14 +113,15 @@ def match_ids(feed: DataFrame, scope: DataFrame) -> DataFrame:
     """Every (feed row, scope row) pair that matches ignoring case.
 
     A spelling on f rows matching x scope rows gives f * x pairs; this is the
-    one operator whose output is a product, so it joins rows and leaves
-    balancing a hot folded ID to adaptive skew-join splitting.
+    one operator whose output is a product, so it joins rows. A folded ID on
+    many feed lines is salted by line number (see :func:`salted_join`), so its
+    pairs are produced by several tasks.
     """
     left = feed.select("line_no", "ext_id", fold("ext_id").alias("folded"))
     right = scope.where(F.col("acc_id").isNotNull()).select(
         fold("acc_id").alias("folded"), "accession_key", "object_key"
     )
-    return left.join(right, "folded", "inner").select(
+    return salted_join(left, right, "folded", "line_no").select(
         "line_no", "ext_id", "accession_key", "object_key"
     )
 

@@ -7,8 +7,10 @@ per-task budget are "hot", the few rows of the keyed side that belong to hot
 keys are broadcast, and only the remaining ("cold") rows take the shuffle join.
 
 The broadcast side holds at most ``total rows / budget`` keys, because each hot
-key carries more than ``budget`` rows; that is the size bound. Adaptive query
-execution's skew-join handling stays on as a second line of defence.
+key carries more than ``budget`` rows; that is the size bound. Where both sides
+may repeat a key (a many-to-many join), :func:`salted_join` spreads each hot
+key over several tasks instead. Adaptive query execution's skew-join handling
+stays on as a second line of defence.
 """
 
 from __future__ import annotations
@@ -57,3 +59,39 @@ def split_join(
         hot_part = hot_rows.drop("_hot")
     cold_part = cold.join(keyed, on, how)
     return hot_part.unionByName(cold_part.select(*hot_part.columns))
+
+
+def salted_join(
+    big: DataFrame,
+    other: DataFrame,
+    on: str,
+    spread: str,
+) -> DataFrame:
+    """Inner join of two row sets on ``on`` where ``big`` may hold hot keys on many rows.
+
+    Keys carrying more than the per-task budget of ``big`` rows get
+    ``s = ceil(rows / budget)`` salts: each such ``big`` row takes salt
+    ``spread mod s`` (``spread`` is a column that varies across the key's rows,
+    such as a line number), and each matching ``other`` row is copied once per
+    salt. The join then runs on (key, salt), so a hot key is spread over ``s``
+    tasks while every pair is still produced exactly once. The table of hot
+    keys is broadcast; it holds at most ``rows / budget`` keys.
+    """
+    budget = hot_key_rows(big.sparkSession)
+    per_key = big.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    hot = per_key.where(F.col("_n") > budget).select(
+        on, F.ceil(F.col("_n") / F.lit(budget)).cast("int").alias("_salts")
+    )
+    left = big.join(F.broadcast(hot), on, "left").withColumn(
+        "_salt",
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.col(spread), F.col("_salts")).cast("int")),
+    ).drop("_salts")
+    right = other.join(F.broadcast(hot), on, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col("_salts") - 1)
+            )
+        ),
+    ).drop("_salts")
+    return left.join(right, [on, "_salt"], "inner").drop("_salt")
