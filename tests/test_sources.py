@@ -149,3 +149,22 @@ def test_validation_and_feed_diff_match_brute_force(spark, data_root, folder):
     left, right = collections.Counter(ids), collections.Counter(feed)
     expected = sorted((k, left[k], right[k]) for k in set(left) | set(right) if left[k] != right[k])
     assert sorted(tuple(r) for r in checks.response_feed_diff(spark, str(tables)).collect()) == expected
+
+
+def test_large_files_are_read_in_splits_and_numbered_in_order(spark, tmp_path):
+    # Made-up lines of varying length, some blank, some with a carriage return.
+    values = [("x" * (i % 7)) + str(i) + ("\r" if i % 11 == 0 else "") for i in range(2000)]
+    values[5] = ""
+    folder = tmp_path / "big"
+    folder.mkdir()
+    (folder / "part-00000.txt").write_text("\n".join(values[:1200]) + "\n")
+    (folder / "part-00001.txt").write_text("\n".join(values[1200:]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = text.read_lines(spark, str(folder))
+        assert df.rdd.getNumPartitions() > 4
+        got = [(r["line_no"], r["line"]) for r in df.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == list(enumerate(values, start=1))

@@ -2,9 +2,8 @@
 
 A sink writes a directory whose part files, taken in name order, hold the lines
 in order (a global sort range-partitions the rows, and each part file is named
-by its partition). ``maxRecordsPerFile`` bounds every part file, which is what
-lets :func:`read_lines` read a file as one value and still number its lines.
-Nothing is quoted or escaped; lines are exactly the column's text.
+by its partition); ``maxRecordsPerFile`` bounds every part file. Nothing is
+quoted or escaped; lines are exactly the column's text.
 """
 
 from __future__ import annotations
@@ -50,34 +49,41 @@ def write_lines(
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, line) of every line under ``path``; line_no counts from 1 across files.
 
-    Lines end with a line feed; a missing final line feed still ends the last
+    Only a line feed ends a line; a missing final line feed still ends the last
     line, and nothing else (tabs, carriage returns, spaces) is touched. Files are
-    taken in name order. Each file is read whole (part files are bounded by
-    the writer), and a table of one row per file gives the offsets.
+    taken in name order. Files are read in splits like any text source, so a
+    large file is read by many tasks. Each line's number is its position inside
+    its split (lines of a split are read in order, so a running id minus the
+    split's first id), plus the lines of all earlier splits, from a table of
+    one row per split that is broadcast back.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        )
     )
-    split = files.select(
-        "file",
-        F.split("text", "\n", -1).alias("parts"),
-        ((F.col("text") == "") | F.col("text").endswith("\n")).alias("closed"),
-    ).select(
-        "file",
-        F.slice("parts", 1, F.size("parts") - F.col("closed").cast("int")).alias("lines"),
+    splits = lines.groupBy("_file", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
-    per_file = split.select("file", F.size("lines").cast("bigint").alias("n"))
-    # One row per file: a single-task window over it is bounded by the file count.
-    offsets = per_file.select(
-        "file",
+    # One row per split: a single-task window over it is bounded by the split count.
+    offsets = splits.select(
+        "_file",
+        "_start",
+        "_first",
         F.coalesce(
-            F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_n").over(
+                Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+            ),
             F.lit(0),
-        ).alias("offset"),
+        ).alias("_offset"),
     )
-    lines = split.select("file", F.posexplode("lines").alias("pos", "line"))
-    return lines.join(F.broadcast(offsets), "file").select(
-        (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    return lines.join(F.broadcast(offsets), ["_file", "_start"]).select(
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
     )
 
 
