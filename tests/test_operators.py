@@ -72,7 +72,17 @@ def brute_components(edges, objects):
     return out
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("hot_rows", [None, "1"])
+def test_components_match_union_find(spark, hot_rows):
+    if hot_rows:
+        spark.conf.set(HOT_KEY_ROWS_CONF, hot_rows)
+    try:
+        check_components_against_union_find(spark)
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+
+
+def check_components_against_union_find(spark):
     rng = random.Random(7)
     edges = {(f"i{rng.randrange(300)}", rng.randrange(200)) for _ in range(400)}
     edges |= {(f"chain{i}", 1000 + i) for i in range(30)} | {(f"chain{i + 1}", 1000 + i) for i in range(30)}
