@@ -11,6 +11,7 @@ and is broadcast back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +33,21 @@ def number_rows(
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or shuffle_partitions(spark)
-    ranged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    # Range partitioning samples its whole input in a job of its own before the
+    # shuffle reads it again; keeping the input for that span computes it once.
+    keep = not df.is_cached
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if keep else df
+    try:
+        ranged = (
+            source.repartitionByRange(n, *order_by)
+            .sortWithinPartitions(*order_by)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        if keep:
+            source.unpersist()
     sizes = ranged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_first")
     )
