@@ -229,3 +229,43 @@ def test_fetch_sessions_of_the_saved_responses(spark, data_root, tmp_path):
         for r in stream_fetch_sessions(spark, str(tables), str(tmp_path / "s")).collect()
     )
     assert got == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_split_join_equals_a_plain_join(spark, how):
+    from xrefspark.operators.skew import split_join
+
+    rng = random.Random(11)
+    # Key 0 is hot: it carries most of the big side's rows.
+    big = [(0 if rng.random() < 0.6 else rng.randrange(1, 40), i) for i in range(600)]
+    counts = {}
+    for k, _ in big:
+        counts[k] = counts.get(k, 0) + 1
+    keyed = [(k, n, f"v{k}") for k, n in counts.items() if k % 3 != 1]
+    b = spark.createDataFrame(big, "k INT, i INT")
+    kd = spark.createDataFrame(keyed, "k INT, n BIGINT, v STRING")
+    spark.conf.set(HOT_KEY_ROWS_CONF, "50")
+    try:
+        got = sorted(tuple(r) for r in split_join(b, kd, ["k"], "n", how).select(*sorted(b.join(kd, ["k"], how).columns)).collect())
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+    plain = b.join(kd, ["k"], how)
+    assert got == sorted(tuple(r) for r in plain.select(*sorted(plain.columns)).collect())
+
+
+def test_salted_join_gives_every_pair_once(spark):
+    from xrefspark.operators.skew import salted_join
+
+    # One hot key on 1000 lines with three partners, and cold keys with one or two.
+    big = [("hot", i) for i in range(1000)] + [(f"c{i % 20}", 1000 + i) for i in range(100)]
+    other = [("hot", j) for j in range(3)] + [(f"c{i}", 100 + i) for i in range(20)] + [("c3", 999)]
+    b = spark.createDataFrame(big, "k STRING, line_no INT")
+    o = spark.createDataFrame(other, "k STRING, j INT")
+    spark.conf.set(HOT_KEY_ROWS_CONF, "100")
+    try:
+        got = sorted(tuple(r) for r in salted_join(b, o, "k", "line_no").select("k", "line_no", "j").collect())
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+    expected = sorted((k, i, j) for k, i in big for k2, j in other if k == k2)
+    assert len(expected) == 3000 + 100 + 5
+    assert got == expected
