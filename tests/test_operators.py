@@ -269,3 +269,13 @@ def test_salted_join_gives_every_pair_once(spark):
     expected = sorted((k, i, j) for k, i in big for k2, j in other if k == k2)
     assert len(expected) == 3000 + 100 + 5
     assert got == expected
+
+
+def test_report_padding_counts_characters(spark):
+    from xrefspark.functions.text import pad_line
+
+    # Made-up IDs: ASCII, full-width digits, a character outside the basic plane, a long one.
+    ids = ["12", "１２３", "a\U0001F600b", "X" * 20]
+    df = spark.createDataFrame([(i, "msg") for i in ids], "e STRING, m STRING")
+    got = [r[0] for r in df.select(pad_line("e", "m")).collect()]
+    assert got == [e.ljust(15) + "  " + "msg".ljust(75) for e in ids]
