@@ -12,11 +12,12 @@ Rule 1 (``x = 0``) reports every feed row; rule 2 (``f * x > 1``) and rule 3
 (``shared``) report the spelling once each. A spelling is accepted, and becomes
 a registry row, when ``f = 1``, ``x = 1`` and it is not shared.
 
-Everything is derived from one per-spelling profile. Both sides are aggregated
-before they meet (feed rows per spelling, scope rows per lower-cased ID and per
-object), so the feed and the registry are joined once, on the folded ID, and
-no join multiplies rows. Grouping and exclusion use the exact spelling, while
-only the match ignores case.
+The rules and the accepted links are derived from one per-spelling profile.
+Both sides are aggregated before they meet (feed rows per spelling, scope rows
+per lower-cased ID and per object), so the feed and the registry are joined
+once, on the folded ID, and no join multiplies rows; only ``match_ids``, whose
+result is every pair, joins rows. Grouping and exclusion use the exact
+spelling, while only the match ignores case.
 """
 
 from __future__ import annotations
