@@ -17,6 +17,7 @@ ROLES = {
     "object type": ("object_type", "object_type_key", "object_type"),
     "load user": ("load_user", "user_key", "load_user"),
 }
+NOT_ONE_ROW = "lookup name must be on exactly one row"
 LOOKUP_KEYS = {"logical_db": "namespace_key", "object_type": "object_type_key", "load_user": "user_key"}
 
 
@@ -75,7 +76,7 @@ def resolve_keys(
         .otherwise(
             F.raise_error(
                 F.concat(
-                    F.lit("lookup name must be on exactly one row: "),
+                    F.lit(NOT_ONE_ROW + ": "),
                     F.col("role"),
                     F.lit(" '"),
                     F.col("name"),
@@ -105,7 +106,10 @@ def resolve_config(
     try:
         rows = resolve_keys(spark, lookups, config, roles).collect()
     except Exception as exc:  # the check's raise_error surfaces as a JVM error
-        raise NameResolutionError(str(exc).splitlines()[0]) from exc
+        if NOT_ONE_ROW not in str(exc):
+            raise
+        message = next(line for line in str(exc).splitlines() if NOT_ONE_ROW in line)
+        raise NameResolutionError(message.strip()) from exc
     by_role = {r["role"]: r["key"] for r in rows}
     return ResolvedKeys(**{ROLES[r][2]: by_role[r] for r in roles})
 
