@@ -139,3 +139,26 @@ def test_snapshot_readers_see_whole_versions(spark, tables, tmp_path):
     # A reader holding the previous version's folders still reads the old registry.
     held = spark.read.parquet(*old_paths).select(*new.columns)
     assert snapshot(held) == old
+
+
+def test_upsert_writes_nothing_when_nothing_changed(spark, tables, tmp_path):
+    ctx = LoadContext(spark, tables)
+    path = make_registry(spark, tables, tmp_path)
+    first = snapshot(load.upsert_target_links(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w1")))
+    files = sorted(p.name for p in (tmp_path / "registry" / "namespace_key=20").iterdir())
+    second = snapshot(load.upsert_target_links(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w2")))
+    assert second == first
+    assert sorted(p.name for p in (tmp_path / "registry" / "namespace_key=20").iterdir()) == files
+
+
+def test_upsert_appends_only_new_links(spark, tmp_path):
+    # The old target row for '9' matches its accepted link; '10' is new; nothing goes.
+    links = [row for row in golden.REGISTRY_LINKS if row[0] != 50]
+    tables = str(golden.write_tables(tmp_path, links=links, feed=["9", "10"]))
+    ctx = LoadContext(spark, tables)
+    path = make_registry(spark, tables, tmp_path)
+    files = sorted(p.name for p in (tmp_path / "registry" / "namespace_key=20").iterdir())
+    target = load.upsert_target_links(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w"))
+    assert sorted((r["accession_key"], r["acc_id"]) for r in target.collect()) == [(40, "9"), (41, "10")]
+    after = sorted(p.name for p in (tmp_path / "registry" / "namespace_key=20").iterdir())
+    assert set(files) <= set(after) and len(after) > len(files)

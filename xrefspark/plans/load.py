@@ -212,7 +212,9 @@ def upsert_target_links(
     An accepted link equal to an old target row (same ID text, object and the
     configured object type) keeps the old row with the smallest key; other
     accepted links get new keys from the next key in ID order; the remaining old
-    rows go. With no accepted link the target namespace is left as it is.
+    rows go. With no accepted link the target namespace is left as it is. When
+    no old row goes, only the new rows are written (appended); otherwise the
+    target partition is rewritten, as plain Parquet cannot delete rows.
     Returns the target namespace after the merge.
     """
     keys = resolve_config(spark, lookups, config)
@@ -240,12 +242,22 @@ def upsert_target_links(
         keys.load_user,
         config.load_date,
     )
-    merged = old.join(kept_keys, "accession_key", "left_semi").unionByName(new_rows)
-    merged.write.mode("overwrite").parquet(f"{work_dir}/merged_target")
-    staged = reg.read_registry_table(spark, f"{work_dir}/merged_target")
-    n_staged = staged.count()
-    if n_staged > 0:
-        reg.overwrite_namespaces(staged, registry_path)
+    if accepted.isEmpty():
+        return reg.namespace_rows(spark, registry_path, keys.target_namespace)
+    removed = old.join(kept_keys, "accession_key", "left_anti")
+    if removed.isEmpty():
+        # Nothing goes: only the new rows are written, appended to the partition.
+        new_rows.write.mode("overwrite").parquet(f"{work_dir}/added_target")
+        staged = reg.read_registry_table(spark, f"{work_dir}/added_target")
+        if not staged.isEmpty():
+            reg.append_rows(staged, registry_path)
+            spark.catalog.refreshByPath(registry_path)
+    else:
+        # Plain Parquet cannot delete rows, so the partition is rewritten: kept rows
+        # unchanged (keys and values), new rows added.
+        merged = old.join(kept_keys, "accession_key", "left_semi").unionByName(new_rows)
+        merged.write.mode("overwrite").parquet(f"{work_dir}/merged_target")
+        reg.overwrite_namespaces(reg.read_registry_table(spark, f"{work_dir}/merged_target"), registry_path)
         spark.catalog.refreshByPath(registry_path)
     return reg.namespace_rows(spark, registry_path, keys.target_namespace)
 
