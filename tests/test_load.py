@@ -162,3 +162,17 @@ def test_upsert_appends_only_new_links(spark, tmp_path):
     assert sorted((r["accession_key"], r["acc_id"]) for r in target.collect()) == [(40, "9"), (41, "10")]
     after = sorted(p.name for p in (tmp_path / "registry" / "namespace_key=20").iterdir())
     assert set(files) <= set(after) and len(after) > len(files)
+
+
+def test_a_bad_bulk_line_appends_nothing(spark, tables, tmp_path):
+    path = make_registry(spark, tables, tmp_path)
+    before = snapshot(reg.read_registry_table(spark, path))
+    good = "\t".join(["70", "77", "", "77", "20", "601", "1", "1", "1", "100", "100", "2026-04-01", "2026-04-01"])
+    bad = good.replace("2026-04-01", "not a date", 1).replace("70", "71", 1)
+    bulk = tmp_path / "bulk"
+    bulk.mkdir()
+    (bulk / "part-00000.txt").write_text("\n".join([good] * 50 + [bad] + [good] * 50) + "\n")
+    with pytest.raises(Exception):
+        load.load_bulk_file(spark, str(bulk), path)
+    spark.catalog.refreshByPath(path)
+    assert snapshot(reg.read_registry_table(spark, path)) == before
