@@ -176,3 +176,36 @@ def test_a_bad_bulk_line_appends_nothing(spark, tables, tmp_path):
         load.load_bulk_file(spark, str(bulk), path)
     spark.catalog.refreshByPath(path)
     assert snapshot(reg.read_registry_table(spark, path)) == before
+
+
+def test_empty_inputs_fail_and_write_nothing(spark, tmp_path):
+    import pandas as pd
+
+    from xrefspark.plans import jobs
+
+    (tmp_path / "t").mkdir()
+    tables = golden.write_tables(tmp_path / "t", feed=["", "a\tb"])
+    with pytest.raises(load.FeedEmptyError):
+        jobs.stage_feed(spark, str(tables), str(tmp_path / "stage"))
+    assert not (tmp_path / "stage" / "feed").exists()
+
+    # A made-up catalog without mouse genes that have profiles.
+    pd.DataFrame(
+        {"ext_id": ["1", "2"], "symbol": ["A", None], "organism": ["Homo sapiens", "mus musculus"],
+         "tax_id": [9606, 10090], "has_profiles": [True, True],
+         "updated_at": pd.to_datetime(["2026-01-01", "2026-01-02"], utc=True)}
+    ).astype({"tax_id": "int32"}).to_parquet(tables / "gene_catalog.parquet", index=False, coerce_timestamps="us")
+    with pytest.raises(jobs.EmptyListError):
+        jobs.catalog_fetch_feed_ids(spark, str(tables), str(tmp_path / "list"))
+    assert not (tmp_path / "list").exists()
+
+    # Made-up responses: one failed request and one successful page without IDs.
+    pd.DataFrame(
+        {"doc_id": [1, 2], "fetched_at": pd.to_datetime(["2026-03-02", "2026-03-03"], utc=True),
+         "http_status": [503, 200], "query_term": [None, "q"], "xml": ["<html>", "<Result><IdList/></Result>"]}
+    ).astype({"http_status": "int32", "query_term": "string"}).to_parquet(
+        tables / "search_response.parquet", index=False, coerce_timestamps="us"
+    )
+    with pytest.raises(jobs.EmptyListError):
+        jobs.fetch_feed_ids(spark, str(tables), str(tmp_path / "fetched"))
+    assert not (tmp_path / "fetched").exists()
