@@ -85,7 +85,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray
     which their paths differ so far.
     """
     nodes = np.array([[0], [len(a)], [0], [len(b)], [0]], np.int64)
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+    found = [(np.array([], np.int64), np.array([], np.int64))]
     for bit in range(63, -2, -1):
         a0, a1, b0, b1, _ = nodes
         small = ((a1 - a0) * (b1 - b0) <= LEAF_PAIRS) | (bit < 0)
