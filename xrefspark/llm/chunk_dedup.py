@@ -7,8 +7,9 @@ their digests; a run of neighbouring chunks that all occur in other documents is
 repeated passage.
 
 The digests are aggregated with map-side combining to the smallest and the largest ID
-that holds them, so a passage in a third of all texts is no large group, and adaptive
-execution splits such a digest's rows in the join back.
+that holds them, so a passage in a third of all texts is no large group. The repeated
+digests are stored before the join back, which then has a shuffle of its own on both
+sides; that lets adaptive execution split the rows of a frequent digest.
 
 A run ends at the last boundary inside the passage, so MIN_WORDS is well below the
 length of the passages to be found (see there).
@@ -119,6 +120,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
         .where(F.col("first_doc_id") < F.col("last"))
         .drop("last")
+        .checkpoint()
     )
     in_text = Window.partitionBy("row").orderBy("place")
     return (
