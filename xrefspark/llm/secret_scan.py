@@ -126,8 +126,10 @@ def judge_spans(found: DataFrame, key: str) -> DataFrame:
         F.sha2("span.value", 256).alias("hash"),
         F.size(F.array_distinct(F.split("span.value", ""))).alias("characters"),
     )
+    # Stored, so that the join has a shuffle of its own on both sides and can split hot hashes.
+    verdicts = ownership(held).select("hash", "verdict").checkpoint()
     return (
-        held.join(ownership(held).select("hash", "verdict"), "hash")
+        held.join(verdicts, "hash")
         .groupBy(key)
         .agg(F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.stop", "verdict"))).alias("judged"))
     )
