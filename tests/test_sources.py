@@ -168,3 +168,31 @@ def test_large_files_are_read_in_splits_and_numbered_in_order(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == list(enumerate(values, start=1))
+
+
+# Made-up response bodies and what is wrong with them.
+AWKWARD_BODIES = [
+    ("<?xml version='1.0'?><!DOCTYPE r PUBLIC \"-//x//a>b\" \"http://none.invalid/x.dtd\"><r><Id>1</Id></r>", None),
+    ("<!DOCTYPE r [<!ENTITY a \"x]>y\"> <!-- it's -->]><r><Id>1</Id></r>", None),
+    ("<?xml version='1.0' encoding='UTF-16'?><r><Id>1</Id></r>", None),
+    ("<?xml version='1.0' encoding='GB2312'?><r><Id>1</Id></r>", None),
+    ("<!DOCTYPE r SYSTEM 'x'><r>&nbsp;<Id>1</Id></r>", "not well-formed"),
+    ("<r><Id>1</Id></r>more", "not well-formed"),
+    ("<r><Id>1</Id></r><r/>", "not well-formed"),
+    ("<r><Id>1</Id>", "not well-formed"),
+    ("", "not well-formed"),
+    (None, "not well-formed"),
+    ("<r><Id/></r>", "empty Id"),
+]
+
+
+def test_extraction_and_validation_agree(spark):
+    for body, problem in AWKWARD_BODIES:
+        saved = responses(spark, [(1, 200, body)])
+        assert [r["problem"] for r in X.validate_responses(saved).collect()] == ([problem] if problem else [])
+        if problem:
+            assert X.good_ids(saved).collect() == []
+            with pytest.raises(Exception):
+                X.extract_xml_ids(saved).collect()
+        else:
+            assert [r["ext_id"] for r in X.extract_xml_ids(saved).collect()] == ["1"]

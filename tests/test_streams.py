@@ -54,7 +54,7 @@ def test_restart_resumes_without_loss_or_double_counting(spark, data_root, tmp_p
         chunks[i].to_parquet(incoming / f"id_feed_{i}.parquet", index=False, coerce_timestamps="us")
 
     def streamed():
-        counts = feed_streams.stream_spelling_counts_from(spark, str(incoming), "id_feed_*.parquet", state)
+        counts = feed_streams.stream_spelling_counts_from(spark, f"{incoming}/id_feed_*.parquet", state)
         return sorted(tuple(r) for r in counts.collect())
 
     add(0)
@@ -67,3 +67,35 @@ def test_restart_resumes_without_loss_or_double_counting(spark, data_root, tmp_p
     expected = sorted((k, int(v)) for k, v in valid.groupby("ext_id").size().items())
     assert final == expected
     assert again == expected
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    """A table of several part files gives the same results as its single file."""
+    source, tables = data_root / "sf0.001", tmp_path / "tables"
+    for path in source.glob("*.parquet"):
+        spark.read.parquet(str(path)).repartition(3).write.parquet(str(tables / path.name))
+    for job in (
+        feed_streams.stream_id_profile,
+        feed_streams.stream_discrepancy_counts,
+        feed_streams.stream_hourly_lines,
+        feed_streams.stream_sliding_lines,
+        feed_streams.stream_first_seen,
+        response_streams.stream_response_ids,
+        response_streams.stream_fetch_sessions,
+    ):
+        found = rows(job(spark, str(tables)))
+        assert found and found == rows(job(spark, str(source)))
+
+
+def test_fetch_sessions_end_after_their_last_fetch(spark):
+    """Made-up fetch times: two fetches 10 minutes apart, then one an hour later."""
+    from datetime import datetime
+
+    at = [datetime(2026, 3, 2, 10, 0), datetime(2026, 3, 2, 10, 10), datetime(2026, 3, 2, 11, 10)]
+    fetches = spark.createDataFrame(
+        [(i, t, 200 if i else 500) for i, t in enumerate(at)], "doc_id bigint, fetched_at timestamp, http_status int"
+    )
+    assert rows(response_streams.fetch_sessions(fetches)) == [
+        (at[0], datetime(2026, 3, 2, 10, 40), 2, 1),
+        (at[2], datetime(2026, 3, 2, 11, 40), 1, 0),
+    ]

@@ -12,21 +12,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_stream(
-    spark: SparkSession, folder: str, schema: StructType, files: str = "*", files_per_batch: int = 1
-) -> DataFrame:
-    """Parquet files of a folder (those matching ``files``) read as a stream with a declared schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", files)
-        .parquet(folder)
-    )
+def table_files(tables_dir: str, name: str) -> str:
+    """Path pattern of a table that is one Parquet file or a folder of part files.
+
+    The stream source lists a plain path as a folder; a pattern also finds a single file.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_stream(spark: SparkSession, files: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files matching a path pattern, read as a stream with a declared schema.
+
+    By default a batch takes all files that have arrived; ``files_per_batch`` bounds it.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(files)
 
 
 def run_to_end(
@@ -42,8 +50,13 @@ def run_to_end(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        for name, partial in partials.items():
-            partial(batch).write.mode("overwrite").parquet(f"{state_dir}/{name}/batch_id={batch_id}")
+        if len(partials) > 1:
+            batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, partial in partials.items():
+                partial(batch).write.mode("overwrite").parquet(f"{state_dir}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write_batch)

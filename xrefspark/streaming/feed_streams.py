@@ -19,7 +19,7 @@ from xrefspark.plans.context import FEED_SQL, LoadContext
 from xrefspark.schemas import ID_FEED
 from xrefspark.session import checkpoint_root, run_folder, shuffle_partitions
 from xrefspark.sources.tables import staged_lines
-from xrefspark.streaming.batches import read_partials, read_stream, run_to_end
+from xrefspark.streaming.batches import read_partials, read_stream, run_to_end, table_files
 
 SPELLING_COUNTS = T.StructType(
     [T.StructField("ext_id", T.StringType()), T.StructField("f", T.LongType())]
@@ -48,13 +48,13 @@ def line_times_partial(batch: DataFrame) -> DataFrame:
     return batch.groupBy("line_no", "ext_id", "fetched_at").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def stream_spelling_counts_from(spark: SparkSession, folder: str, files: str, state_dir: str) -> DataFrame:
-    """Feed rows per spelling over ID list files arriving in ``folder``.
+def stream_spelling_counts_from(spark: SparkSession, files: str, state_dir: str) -> DataFrame:
+    """Feed rows per spelling over arriving ID list files; ``files`` is a path pattern.
 
     Running again with the same ``state_dir`` processes only files that arrived
     since, and the merged counts never include a file twice.
     """
-    run_to_end(read_stream(spark, folder, ID_FEED, files), {"spellings": spelling_counts_partial}, state_dir)
+    run_to_end(read_stream(spark, files, ID_FEED), {"spellings": spelling_counts_partial}, state_dir)
     partials = read_partials(spark, state_dir, "spellings", SPELLING_COUNTS)
     return partials.groupBy("ext_id").agg(F.sum("f").cast("bigint").alias("f"))
 
@@ -62,7 +62,7 @@ def stream_spelling_counts_from(spark: SparkSession, folder: str, files: str, st
 def stream_spelling_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Feed rows per spelling over the streamed ID list (f of the profile)."""
     state = state_dir or run_folder(spark, "stream_feed")
-    return stream_spelling_counts_from(spark, tables_dir, "id_feed.parquet", state)
+    return stream_spelling_counts_from(spark, table_files(tables_dir, "id_feed"), state)
 
 
 def stream_id_profile(
@@ -82,7 +82,7 @@ def stream_discrepancy_counts(
 
 def _line_times(spark: SparkSession, tables_dir: str, state_dir: str | None, valid_only: bool) -> DataFrame:
     state = state_dir or run_folder(spark, "stream_lines")
-    run_to_end(read_stream(spark, tables_dir, ID_FEED, "id_feed.parquet"), {"lines": line_times_partial}, state)
+    run_to_end(read_stream(spark, table_files(tables_dir, "id_feed"), ID_FEED), {"lines": line_times_partial}, state)
     lines = read_partials(spark, state, "lines", LINE_TIMES)
     return staged_lines(lines) if valid_only else lines
 

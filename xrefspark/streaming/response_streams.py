@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from xrefspark.schemas import RESPONSES
 from xrefspark.session import checkpoint_root, run_folder, shuffle_partitions
 from xrefspark.sources import xml as X
-from xrefspark.streaming.batches import read_partials, read_stream, run_to_end
+from xrefspark.streaming.batches import read_partials, read_stream, run_to_end, table_files
 
 RESPONSE_IDS = T.StructType(
     [
@@ -34,16 +34,6 @@ FETCHES = T.StructType(
 )
 
 
-def _good_ids(batch: DataFrame) -> DataFrame:
-    checked = batch.withColumn("_problem", X.validate_responses_column())
-    good = checked.where(F.col("_problem").isNull()).drop("_problem")
-    return X.extract_xml_ids(good)
-
-
-def _bad(batch: DataFrame) -> DataFrame:
-    return X.validate_responses(batch)
-
-
 def stream_response_ids(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """IDs of responses as they are saved; bad responses are set aside with their problem.
 
@@ -51,8 +41,8 @@ def stream_response_ids(spark: SparkSession, tables_dir: str, state_dir: str | N
     good ones (under ``ids``); a bad body never stops the stream.
     """
     state = state_dir or run_folder(spark, "stream_responses")
-    stream = read_stream(spark, tables_dir, RESPONSES, "search_response.parquet")
-    run_to_end(stream, {"bad": _bad, "ids": _good_ids}, state)
+    stream = read_stream(spark, table_files(tables_dir, "search_response"), RESPONSES)
+    run_to_end(stream, {"bad": X.validate_responses, "ids": X.good_ids}, state)
     return read_partials(spark, state, "ids", RESPONSE_IDS)
 
 
@@ -116,6 +106,6 @@ def fetch_sessions(fetches: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def stream_fetch_sessions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Fetch sessions over all saved responses, read as a stream; late rows by their own time."""
     state = state_dir or run_folder(spark, "stream_sessions")
-    stream = read_stream(spark, tables_dir, RESPONSES, "search_response.parquet")
+    stream = read_stream(spark, table_files(tables_dir, "search_response"), RESPONSES)
     run_to_end(stream, {"fetches": lambda b: b.select("doc_id", "fetched_at", "http_status")}, state)
     return fetch_sessions(read_partials(spark, state, "fetches", FETCHES))
