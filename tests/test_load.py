@@ -209,3 +209,44 @@ def test_empty_inputs_fail_and_write_nothing(spark, tmp_path):
     with pytest.raises(jobs.EmptyListError):
         jobs.fetch_feed_ids(spark, str(tables), str(tmp_path / "fetched"))
     assert not (tmp_path / "fetched").exists()
+
+
+def test_failure_after_the_delete_reloads_the_staged_rows(spark, tables, tmp_path, monkeypatch):
+    ctx = LoadContext(spark, tables)
+    path, other = str(tmp_path / "registry"), str(tmp_path / "other")
+    reg.write_registry_table(ctx.registry, path)
+    reg.write_registry_table(ctx.registry, other)
+    expected = snapshot(load.full_load(spark, other, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w1")))
+    overwrite, calls = reg.overwrite_namespaces, []
+
+    def failing(rows, registry_path):
+        calls.append(registry_path)
+        if len(calls) == 1:
+            import shutil
+
+            shutil.rmtree(f"{registry_path}/namespace_key=20")
+            raise OSError("stopped between delete and rename")
+        overwrite(rows, registry_path)
+
+    monkeypatch.setattr(reg, "overwrite_namespaces", failing)
+    with pytest.raises(reg.RefreshError):
+        load.full_load(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w2"))
+    assert snapshot(reg.read_registry_table(spark, path)) == expected
+
+
+def test_snapshot_refresh_can_be_retried_after_a_stop_before_its_commit(spark, tables, tmp_path, monkeypatch):
+    root = str(tmp_path / "snapshots")
+    registry = LoadContext(spark, tables).registry
+    snapshots.create_snapshot(registry, root)
+    rows = registry.where("namespace_key = 20").limit(1)
+    commit = snapshots._commit_manifest
+
+    def stopped(*args):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(snapshots, "_commit_manifest", stopped)
+    with pytest.raises(OSError):
+        snapshots.replace_namespace_snapshot(spark, root, rows, 20)
+    monkeypatch.setattr(snapshots, "_commit_manifest", commit)
+    snapshots.replace_namespace_snapshot(spark, root, rows, 20)
+    assert snapshots.read_snapshot(spark, root).where("namespace_key = 20").count() == 1

@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,13 +116,18 @@ def reconcile(
 def publish(spark: SparkSession, registry_path: str, outcome: RunOutcome) -> None:
     """Second gate, then replace the target namespace with the staged rows and verify it.
 
-    The overwrite replaces the target partition in one write job; the check
-    afterwards raises if the partition does not hold exactly the staged rows,
-    so a failure after the delete never passes silently.
+    The overwrite deletes the old partition before the new one takes its place. If it
+    fails in between, the rows are loaded once more from the staged bulk file, so that
+    the namespace isn't left empty, and the failure is raised all the same. So is a
+    partition that doesn't hold exactly the staged rows afterwards.
     """
     if outcome.n_associations == 0:
         raise NoNewRowsError("no link was accepted; the registry is unchanged")
-    reg.overwrite_namespaces(outcome.staged_rows, registry_path)
+    try:
+        reg.overwrite_namespaces(outcome.staged_rows, registry_path)
+    except Exception as exc:
+        resume_refresh(spark, registry_path, outcome.bulk_path, outcome.keys.target_namespace)
+        raise reg.RefreshError("the refresh failed; the target namespace was loaded from the staged file") from exc
     spark.catalog.refreshByPath(registry_path)
     loaded = reg.namespace_rows(spark, registry_path, outcome.keys.target_namespace).count()
     if loaded != outcome.n_associations:
@@ -180,9 +186,9 @@ def resume_refresh(
     """
     try:
         staged = text.read_bulk_file(spark, bulk_path)
-        n_staged = staged.count()
-    except Exception as exc:
+    except AnalysisException as exc:
         raise reg.RefreshError(f"no staged rows at {bulk_path}") from exc
+    n_staged = staged.count()
     if n_staged == 0:
         raise reg.RefreshError(f"the staged file at {bulk_path} is empty")
     other = staged.where(F.col("namespace_key") != F.lit(target_namespace)).limit(1).count()

@@ -23,8 +23,12 @@ def read_registry_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_registry_table(rows: DataFrame, path: str) -> None:
-    """Create a registry table at a new location."""
-    rows.select(*REGISTRY_COLUMNS).write.mode("errorifexists").partitionBy("namespace_key").parquet(path)
+    """Create a registry table at a new location.
+
+    Rebalancing by namespace first keeps each task from writing a file per namespace;
+    large namespaces are still split over several tasks.
+    """
+    rows.select(*REGISTRY_COLUMNS).hint("rebalance", "namespace_key").write.mode("errorifexists").partitionBy("namespace_key").parquet(path)
 
 
 def overwrite_namespaces(rows: DataFrame, path: str) -> None:

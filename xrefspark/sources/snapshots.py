@@ -18,6 +18,8 @@ left in place. Other namespaces are never rewritten.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,7 +66,7 @@ def create_snapshot(registry: DataFrame, root: str) -> None:
     """Write a registry as version 1: one part folder per namespace and a manifest."""
     spark = registry.sparkSession
     # The folder column duplicates namespace_key so the data files keep the key itself.
-    registry.select(*REGISTRY_COLUMNS).withColumn("part", F.col("namespace_key")).write.mode(
+    registry.select(*REGISTRY_COLUMNS).withColumn("part", F.col("namespace_key")).hint("rebalance", "part").write.mode(
         "errorifexists"
     ).partitionBy("part").parquet(f"{root}/parts/v1")
     keys = [r[0] for r in registry.select("namespace_key").distinct().collect()]
@@ -74,7 +76,8 @@ def create_snapshot(registry: DataFrame, root: str) -> None:
 def replace_namespace_snapshot(spark: SparkSession, root: str, rows: DataFrame, namespace_key: int) -> int:
     """Publish a new version in which ``namespace_key`` holds exactly ``rows``; returns it."""
     version = (current_version(spark, root) or 0) + 1
-    folder = f"{root}/parts/v{version}/part={namespace_key}"
+    # A folder of its own for each attempt: one that stopped before its commit is in nobody's way.
+    folder = f"{root}/parts/v{version}-{uuid.uuid4().hex}/part={namespace_key}"
     rows.where(F.col("namespace_key") == F.lit(namespace_key)).select(*REGISTRY_COLUMNS).write.mode(
         "errorifexists"
     ).parquet(folder)
