@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from xrefspark.config import DEFAULT_CONFIG, LoadConfig
 from xrefspark.operators import rules as R
 from xrefspark.operators.lookups import ResolvedKeys, resolve_config
+from xrefspark.session import checkpoint_root
 from xrefspark.sources.tables import Tables
 
 
@@ -55,7 +56,9 @@ class LoadContext:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return R.profile_ids(self.feed, self.scope)
+        """The per-spelling profile, stored once however many rules read it."""
+        checkpoint_root(self.spark)
+        return R.profile_ids(self.feed, self.scope).checkpoint()
 
 
 # Reference SQL (DuckDB or Spark SQL over the input tables registered as views

@@ -2,13 +2,13 @@
 
 Jobs that cut lineage or write intermediate tables use the folder the cluster
 names in ``spark.checkpoint.dir``. Only when the session has none do they fall
-back to a folder beside the SQL warehouse, which on a cluster is shared storage
-as well.
+back to the warehouse's path on the default file system.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +21,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
+        # Without its scheme the path lies on the cluster's default file system, also
+        # where the warehouse setting was filled in as a folder of this machine.
+        configured = urlparse(spark.conf.get("spark.sql.warehouse.dir")).path.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
