@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["accession", "logical_db", "object_type", "load_user", "id_feed", "search_response", "gene_catalog"]
+TABLES = [
+    "accession", "logical_db", "object_type", "load_user", "id_feed", "search_response", "gene_catalog", "load_run", "run_line",
+]
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import duck, spark_rows, sql_rows
-from xrefspark.plans import checks, jobs, reconciliation
+from xrefspark.plans import checks, history, jobs, reconciliation
 from xrefspark.streaming import feed_streams
 
 CASES = [
@@ -51,6 +51,8 @@ CASES = [
     (reconciliation.scan_registry, reconciliation.SCAN_REGISTRY_SQL),
     (reconciliation.objects_with_twin_links, reconciliation.OBJECTS_WITH_TWIN_LINKS_SQL),
     (reconciliation.target_refresh_diff, reconciliation.TARGET_REFRESH_DIFF_SQL),
+    (history.load_run_summary, history.LOAD_RUN_SUMMARY_SQL),
+    (history.key_gap_audit, history.KEY_GAP_AUDIT_SQL),
     (jobs.stage_feed, jobs.STAGE_FEED_SQL),
     (jobs.reconcile_run, jobs.RECONCILE_RUN_SQL),
     (jobs.catalog_fetch_feed_ids, jobs.CATALOG_FETCH_FEED_IDS_SQL),

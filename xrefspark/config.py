@@ -7,7 +7,7 @@ between runs is a field of :class:`LoadConfig`.
 from __future__ import annotations
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Fixed wording of the three discrepancy rules, by rule number.
 RULE_MESSAGES = {
@@ -35,10 +35,14 @@ class LoadConfig:
     id_heading: str = "EntrezGene ID"
     message_heading: str = "Discrepancy"
     organism: str = "Mus musculus"
-    max_feed_ids: int | None = 100_000
+    max_feed_ids: int | None = None
 
     def message(self, rule: int) -> str:
         return RULE_MESSAGES[rule]
 
 
 DEFAULT_CONFIG = LoadConfig()
+
+#: The search service answers with 100,000 IDs at most. Jobs that stand in for a search
+#: keep that limit; everything else takes all IDs.
+SEARCH_CONFIG = replace(DEFAULT_CONFIG, max_feed_ids=100_000)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xrefspark.config import DEFAULT_CONFIG, LoadConfig
+from xrefspark.config import DEFAULT_CONFIG, SEARCH_CONFIG, LoadConfig
 from xrefspark.functions.ids import fold, split_prefix
 from xrefspark.operators import approx as A
 from xrefspark.operators import feed_checks as FC
@@ -18,6 +18,7 @@ from xrefspark.operators import registry_checks as RC
 from xrefspark.operators import rules as R
 from xrefspark.plans.context import FEED_SQL, SCOPE_SQL, LoadContext, with_profile
 from xrefspark.plans.reconciliation import DISCREPANCIES_SQL, SPLIT_ACCESSION_SQL
+from xrefspark.session import run_folder
 from xrefspark.sources import xml as X
 from xrefspark.sources.tables import Tables
 
@@ -109,7 +110,7 @@ def feed_spelling_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.feed_spelling_repeats(Tables(spark, tables_dir).feed)
 
 
-def select_feed(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+def select_feed(spark: SparkSession, tables_dir: str, config: LoadConfig = SEARCH_CONFIG) -> DataFrame:
     """The catalog's selection of feed IDs, capped at the configured number."""
     return FC.select_feed(Tables(spark, tables_dir).gene_catalog, config.organism, config.max_feed_ids)
 
@@ -146,9 +147,12 @@ def extract_xml_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_xml_ids(Tables(spark, tables_dir).search_response)
 
 
-def validate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved responses that cannot yield IDs, with the first problem of each."""
-    return X.validate_responses(Tables(spark, tables_dir).search_response)
+def validate_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write saved responses that cannot yield IDs aside, with the first problem of each; return them."""
+    out = out_dir or run_folder(spark, "bad_responses")
+    bad = X.validate_responses(Tables(spark, tables_dir).search_response)
+    bad.write.parquet(out)
+    return spark.read.schema(bad.schema).parquet(out)
 
 
 def response_page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

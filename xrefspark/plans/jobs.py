@@ -9,11 +9,13 @@ step will read.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xrefspark.config import DEFAULT_CONFIG, LoadConfig
+from xrefspark.config import DEFAULT_CONFIG, SEARCH_CONFIG, LoadConfig
 from xrefspark.operators import feed_checks as FC
 from xrefspark.operators import rules as R
 from xrefspark.operators.report import render_report as _render_report
@@ -31,6 +33,8 @@ from xrefspark.sources import text
 from xrefspark.sources import xml as X
 from xrefspark.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 
 class EmptyListError(RuntimeError):
     """No ID resulted; an empty list would stop the load, so nothing is written."""
@@ -66,16 +70,24 @@ def fetch_feed_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def catalog_fetch_feed_ids(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, config: LoadConfig = DEFAULT_CONFIG
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, config: LoadConfig = SEARCH_CONFIG
 ) -> DataFrame:
-    """Select the feed in the catalog and write it as the ID list; return (line_no, ext_id)."""
+    """Select the feed in the catalog and write it as the ID list; return (line_no, ext_id).
+
+    A warning tells how many IDs the limit has left out.
+    """
     out = out_dir or run_folder(spark, "id_list")
     chosen = FC.select_feed(Tables(spark, tables_dir).gene_catalog, config.organism, config.max_feed_ids)
     if chosen.isEmpty():
         raise EmptyListError("the catalog selection is empty")
     # A capped selection comes out of the range-partitioned numbering, already in ID order.
     text.write_id_list(chosen, out, ["ext_id"], ordered_partitions=config.max_feed_ids is not None)
-    return text.read_id_list(spark, out)
+    written = text.read_id_list(spark, out)
+    if config.max_feed_ids is not None:
+        left_out = FC.catalog_selection(Tables(spark, tables_dir).gene_catalog, config.organism).count() - written.count()
+        if left_out:
+            LOG.warning("%d IDs are left out by the limit of %d", left_out, config.max_feed_ids)
+    return written
 
 
 def stage_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -77,6 +77,26 @@ CATALOG = T.StructType(
     ]
 )
 
+LOAD_RUNS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("ended_at", T.TimestampType()),
+    ]
+)
+
+RUN_LINES = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("ext_id", T.StringType()),
+        T.StructField("rule", T.IntegerType()),
+        T.StructField("accession_key", T.LongType()),
+        T.StructField("object_key", T.LongType()),
+    ]
+)
+
 # Table name in the input folder -> declared schema.
 TABLES = {
     "accession": REGISTRY,
@@ -86,4 +106,6 @@ TABLES = {
     "id_feed": ID_FEED,
     "search_response": RESPONSES,
     "gene_catalog": CATALOG,
+    "load_run": LOAD_RUNS,
+    "run_line": RUN_LINES,
 }
