@@ -24,6 +24,23 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def whole_row(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The rows of ``docs`` as one column ``_doc`` beside ``columns``.
+
+    Working columns can then be added whatever names ``docs`` has; ``select("_doc.*")``
+    gives the rows back.
+    """
+    return docs.select(F.struct("*").alias("_doc"), *columns)
+
+
+def with_text(docs: DataFrame, text: Column) -> Column:
+    """``_doc`` with another text, and with ``n_chars`` to match if ``docs`` has it."""
+    row = F.col("_doc").withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.char_length(text).cast(docs.schema["n_chars"].dataType))
+    return row
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.element_at(F.transform(F.array(value), use), 1)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from xrefspark.llm.documents import WORD, read_table, whole_text
+from xrefspark.llm.documents import WORD, read_table, whole_row, whole_text, with_text
 from xrefspark.session import checkpoint_root
 
 #: Weights of the sources in order of their names, repeating.
@@ -153,17 +153,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     drawn = draw("doc_id", "text")
     sized = docs.select("source", word_count(whole_text()).alias("size"), drawn.alias("draw")).checkpoint()
-    planned = with_plan(docs.withColumn("draw", drawn), plan(sized, weights))
+    planned = with_plan(whole_row(docs, "source", drawn.alias("draw")), plan(sized, weights))
+    text = F.col("_doc.text")
     whole = F.col("epochs") + F.coalesce((F.col("draw") < F.col("cut")).cast("int"), F.lit(0))
     first_words = F.array_join(
-        F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), F.col("cut_words")), ""
+        F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), F.col("cut_words")), ""
     )
     at_cut = F.coalesce((F.col("draw") == F.col("cut")) & (F.col("cut_words") > 0), F.lit(False))
     copies = F.concat(
-        F.array_repeat("text", whole.cast("int")),
+        F.array_repeat(text, whole.cast("int")),
         F.when(at_cut, F.array(first_words)).otherwise(F.array().cast("array<string>")),
     )
-    mixed = planned.where(F.col("text").rlike(WORD)).withColumn("text", F.explode(copies))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+    mixed = planned.where(text.rlike(WORD)).select("_doc", F.explode(copies).alias("copy"))
+    return mixed.select(with_text(docs, F.col("copy")).alias("_doc")).select("_doc.*")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xrefspark.llm.documents import crc32_of_id, read_table
+from xrefspark.llm.documents import crc32_of_id, read_table, whole_text
 from xrefspark.session import checkpoint_root
 
 #: Random features; the normal equations have this many rows and columns.
@@ -108,12 +108,12 @@ def isotonic(value: np.ndarray, mean: np.ndarray, weight: np.ndarray) -> tuple[n
     return x / w, y / w
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics() -> Column:
     @F.pandas_udf("array<double>")
     def described(text: pd.Series) -> pd.Series:
         return text.map(statistics)
 
-    return docs.withColumn("stats", described(F.coalesce("text", F.lit(""))))
+    return described(whole_text())
 
 
 def fit(described: DataFrame, labels: DataFrame) -> Model:
@@ -167,7 +167,7 @@ def fit(described: DataFrame, labels: DataFrame) -> Model:
     return model._replace(raw=x, score=np.clip(y, 0, 1))
 
 
-def score(model: Model, stats: str = "stats") -> Column:
+def score(model: Model, stats: Column) -> Column:
     @F.pandas_udf("double")
     def scored(values: pd.Series) -> pd.Series:
         return pd.Series(model.scores(np.array(values.tolist())))
@@ -182,15 +182,14 @@ def _held_out() -> Column:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; a third of the labels is held out to measure the scores."""
     checkpoint_root(spark)
-    described = with_statistics(read_table(spark, tables_dir, "documents")).select("doc_id", "stats").checkpoint()
+    described = read_table(spark, tables_dir, "documents").select("doc_id", text_statistics().alias("stats")).checkpoint()
     model = fit(described, read_table(spark, tables_dir, "labels").where(~_held_out()))
     return described.select(
-        "doc_id", _held_out().alias("held_out"), score(model).alias("score")
+        "doc_id", _held_out().alias("held_out"), score(model, F.col("stats")).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier, fitted on all ``labels``, doesn't reject."""
-    described = with_statistics(docs)
-    model = fit(described.select("doc_id", "stats"), labels)
-    return described.where(score(model) >= 0.5).select(*docs.columns)
+    model = fit(docs.select("doc_id", text_statistics().alias("stats")), labels)
+    return docs.where(score(model, text_statistics()) >= 0.5)

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xrefspark.llm.documents import read_table, whole_text
+from xrefspark.llm.documents import read_table, whole_row, whole_text, with_text
 from xrefspark.session import checkpoint_root
 
 
@@ -186,36 +186,30 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_live(docs: DataFrame) -> DataFrame:
     """``docs`` with live credentials replaced in the text; everything else stays as it is.
 
-    Only the few texts that hold a candidate are shuffled. ``n_chars`` follows the new text.
+    Only the few texts that hold a candidate are shuffled.
     """
     checkpoint_root(docs.sparkSession)
-    spans = docs.withColumn("_spans", candidates(whole_text()))
-    clean = spans.where(F.size("_spans") == 0).select(*docs.columns)
-    some = spans.where(F.size("_spans") > 0).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    judged = judge_spans(
-        some.select(
-            "_row", F.col("_spans").alias("spans"), F.col("source").alias("owner"), F.col("lang").alias("repository")
-        ),
-        "_row",
-    ).select("_row", F.filter("judged", lambda s: s["verdict"] == "live").alias("_live"))
+    found = whole_row(
+        docs, F.col("source").alias("owner"), F.col("lang").alias("repository"), candidates(whole_text()).alias("spans")
+    )
+    clean = found.where(F.size("spans") == 0)
+    some = found.where(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    live = judge_spans(some, "row").select("row", F.filter("judged", lambda s: s["verdict"] == "live").alias("live"))
+    text = F.col("_doc.text")
 
     def step(acc: Column, span: Column) -> Column:
         """Copy what stands before the span; overlapping spans merge."""
-        gap = F.substring(F.col("text"), acc["at"] + 1, F.greatest(span["start"] - acc["at"], F.lit(0)))
+        gap = F.substring(text, acc["at"] + 1, F.greatest(span["start"] - acc["at"], F.lit(0)))
         mark = F.when(span["start"] >= acc["at"], F.lit(REPLACEMENT)).otherwise(F.lit(""))
         return F.struct(
             F.greatest(acc["at"], span["stop"]).alias("at"), F.array_append(acc["out"], F.concat(gap, mark)).alias("out")
         )
 
-    text = F.aggregate(
-        "_live",
+    cleaned = F.aggregate(
+        "live",
         F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
         step,
-        lambda acc: F.concat(
-            F.array_join(acc["out"], ""), F.substring(F.col("text"), acc["at"] + 1, F.char_length(F.col("text")))
-        ),
+        lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.char_length(text))),
     )
-    cleaned = some.join(judged, "_row").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.unionByName(cleaned.select(*docs.columns))
+    changed = some.join(live, "row").select(with_text(docs, cleaned).alias("_doc"))
+    return clean.select("_doc.*").unionByName(changed.select("_doc.*"))

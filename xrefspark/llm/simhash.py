@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xrefspark.llm.documents import LOWER, read_table
+from xrefspark.llm.documents import LOWER, read_table, whole_row
 from xrefspark.operators.graph import node_labels
 from xrefspark.operators.skew import split_join
 from xrefspark.session import checkpoint_root
@@ -234,5 +234,6 @@ def keep_one(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     marked = with_fingerprints(docs).checkpoint()
     kept = components(marked).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    once = docs.join(kept, "doc_id").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
-    return once.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = whole_row(docs, "doc_id", F.xxhash64("text").alias("text_hash"))
+    once = rows.join(kept, "doc_id").dropDuplicates(["doc_id", "text_hash"])
+    return once.select("_doc.*").unionByName(docs.where(F.col("doc_id").isNull()))
