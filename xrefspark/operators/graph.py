@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xrefspark.operators.skew import split_join
+from xrefspark.operators.skew import hot_key_rows, split_join
 from xrefspark.session import checkpoint_root
 
 
@@ -58,6 +58,16 @@ def node_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = edges.select("node", "object_key").distinct().checkpoint(eager=True)
     nodes = edges.groupBy("node").agg(F.min("object_key").alias("label")).checkpoint(eager=True)
     total = _label_sum(nodes)
+    # Edges are distinct, so an object's edge count is its degree; it does not
+    # change between rounds, so whether any object is hot is known once (the hot
+    # set is bounded by edges / budget). Without hot objects the join back to
+    # the IDs is a plain shuffle join.
+    any_hot = not (
+        edges.groupBy("object_key")
+        .agg(F.count(F.lit(1)).alias("degree"))
+        .where(F.col("degree") > hot_key_rows(edges.sparkSession))
+        .isEmpty()
+    )
     rounds = 0
     while True:
         objects = (
@@ -70,7 +80,11 @@ def node_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         if rounds >= JUMP_AFTER_ROUNDS:
             objects = _jump(objects)
         rounds += 1
-        back = split_join(edges, objects, ["object_key"], "degree")
+        back = (
+            split_join(edges, objects, ["object_key"], "degree")
+            if any_hot
+            else edges.join(objects, "object_key")
+        )
         updated = back.groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
         new_total = _label_sum(updated)
         nodes = updated
