@@ -27,7 +27,7 @@ from xrefspark.session import checkpoint_root
 WEIGHTS = (5, 2, 1)
 #: A document is taken this many times at most.
 MAX_EPOCHS = 3
-RANGE_ROWS = 50_000
+RANGE_ROWS = 5_000
 #: Up to so many sources their plan is broadcast (about 10 MB); beyond, it is joined by a shuffle.
 BROADCAST_SOURCES = 100_000
 
