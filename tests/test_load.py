@@ -1,5 +1,7 @@
 """The refresh: gates, lookups, reruns and untouched namespaces."""
 
+import shutil
+
 import pytest
 
 import golden
@@ -222,16 +224,33 @@ def test_failure_after_the_delete_reloads_the_staged_rows(spark, tables, tmp_pat
     def failing(rows, registry_path):
         calls.append(registry_path)
         if len(calls) == 1:
-            import shutil
-
             shutil.rmtree(f"{registry_path}/namespace_key=20")
             raise OSError("stopped between delete and rename")
         overwrite(rows, registry_path)
 
+    monkeypatch.setattr(reg, "overwrite_namespaces", failing)
+    assert snapshot(load.full_load(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w2"))) == expected
+    assert len(calls) == 2
+
+
+def test_refresh_that_fails_twice_puts_the_old_rows_back(spark, tables, tmp_path, monkeypatch):
+    ctx = LoadContext(spark, tables)
+    path = str(tmp_path / "registry")
+    reg.write_registry_table(ctx.registry, path)
+    before = snapshot(reg.read_registry_table(spark, path))
+    overwrite, calls = reg.overwrite_namespaces, []
+
+    def failing(rows, registry_path):
+        calls.append(registry_path)
+        if len(calls) < 3:
+            shutil.rmtree(f"{registry_path}/namespace_key=20", ignore_errors=True)
+            raise OSError("stopped between delete and rename")
+        overwrite(rows, registry_path)
+
     monkeypatch.setattr(reg, "overwrite_namespaces", failing)
     with pytest.raises(reg.RefreshError):
-        load.full_load(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w2"))
-    assert snapshot(reg.read_registry_table(spark, path)) == expected
+        load.full_load(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "work"))
+    assert snapshot(reg.read_registry_table(spark, path)) == before
 
 
 def test_snapshot_refresh_can_be_retried_after_a_stop_before_its_commit(spark, tables, tmp_path, monkeypatch):

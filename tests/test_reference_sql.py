@@ -53,6 +53,11 @@ CASES = [
     (reconciliation.target_refresh_diff, reconciliation.TARGET_REFRESH_DIFF_SQL),
     (history.load_run_summary, history.LOAD_RUN_SUMMARY_SQL),
     (history.key_gap_audit, history.KEY_GAP_AUDIT_SQL),
+    (history.discrepancy_history, history.DISCREPANCY_HISTORY_SQL),
+    (history.rejudge_past_runs, history.REJUDGE_PAST_RUNS_SQL),
+    (reconciliation.discrepancy_causes, reconciliation.DISCREPANCY_CAUSES_SQL),
+    (jobs.catalog_fetch_pages, jobs.CATALOG_FETCH_PAGES_SQL),
+    (jobs.clean_registry, jobs.CLEAN_REGISTRY_SQL),
     (jobs.stage_feed, jobs.STAGE_FEED_SQL),
     (jobs.reconcile_run, jobs.RECONCILE_RUN_SQL),
     (jobs.catalog_fetch_feed_ids, jobs.CATALOG_FETCH_FEED_IDS_SQL),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from xrefspark.functions.ids import fold, split_numeric, split_prefix
+from xrefspark.operators.skew import split_join
 
 
 def namespace_summary(registry: DataFrame, namespaces: DataFrame) -> DataFrame:
@@ -65,15 +66,15 @@ def registry_growth(registry: DataFrame) -> DataFrame:
     return per_year.withColumn("cumulative", F.sum("n_rows").over(running).cast("bigint"))
 
 
-def orphan_references(registry: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
-    """One row per registry row and key column whose value is missing from its lookup."""
+def _missing_references(registry: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Add ``missing``: the key columns of a row whose values their lookups lack, each (column, value)."""
     checks = [
         ("namespace_key", lookups["logical_db"], "namespace_key"),
         ("object_type_key", lookups["object_type"], "object_type_key"),
         ("created_by_key", lookups["load_user"], "user_key"),
         ("modified_by_key", lookups["load_user"], "user_key"),
     ]
-    df = registry.select("accession_key", *[c for c, _, _ in checks])
+    df = registry
     for column, lookup, key in checks:
         known = lookup.select(F.col(key).alias(column)).distinct().withColumn(f"_{column}_known", F.lit(True))
         df = df.join(F.broadcast(known), column, "left")
@@ -86,12 +87,41 @@ def orphan_references(registry: DataFrame, lookups: dict[str, DataFrame]) -> Dat
             for c, _, _ in checks
         ]
     )
+    return df.select(*registry.columns, F.filter(missing, lambda s: s.isNotNull()).alias("missing"))
+
+
+def orphan_references(registry: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """One row per registry row and key column whose value is missing from its lookup."""
     return (
-        df.select("accession_key", F.explode(F.filter(missing, lambda s: s.isNotNull())).alias("m"))
+        _missing_references(registry, lookups)
+        .select("accession_key", F.explode("missing").alias("m"))
         .select("accession_key", "m.column", "m.value")
     )
 
 
+def rows_to_set_aside(registry: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Registry rows that a clean registry lacks, unchanged, with the ``reason`` for each.
+
+    These are rows with a reference that its lookup lacks and, among the others, every
+    repeat of a link but the one with the smallest key. Rows without an ID aren't repeats.
+    """
+    link = ["acc_id", "namespace_key", "object_key", "object_type_key"]
+    checked = _missing_references(registry, lookups)
+    broken = checked.where(F.size("missing") > 0).withColumn(
+        "reason", F.concat(F.lit("unknown "), F.array_join("missing.column", ", "))
+    )
+    whole = checked.where((F.size("missing") == 0) & F.col("acc_id").isNotNull()).drop("missing")
+    first = (
+        whole.groupBy(*link)
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("accession_key").alias("first_key"))
+        .where(F.col("n_rows") > 1)
+    )
+    repeats = split_join(whole, first, link, "n_rows").where(F.col("accession_key") != F.col("first_key"))
+    repeats = repeats.withColumn("reason", F.concat(F.lit("repeats the link of key "), F.col("first_key")))
+    columns = [*registry.columns, "reason"]
+    return broken.select(*columns).unionByName(repeats.select(*columns))
+
+
 def registry_link_repeats(registry: DataFrame) -> DataFrame:
     """Links stored more than once under different keys (NULL IDs group together)."""
     return (

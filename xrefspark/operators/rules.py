@@ -54,6 +54,9 @@ def multi_id_objects(scope: DataFrame) -> DataFrame:
 def folded_links(scope: DataFrame) -> DataFrame:
     """Per lower-cased scope ID: x, the largest link count of its objects, the smallest object.
 
+    Also how many objects it has, on how many rows it names the same object at most, and
+    how many rows with another ID (or none) one of its objects has at most.
+
     Scope rows are first reduced to (folded ID, object) pairs by a partial
     aggregation; the link count of each object is the sum over its pairs (the
     pair with a NULL ID carries the NULL-ID rows), so the scope is scanned and
@@ -71,6 +74,9 @@ def folded_links(scope: DataFrame) -> DataFrame:
         F.sum("c").alias("x"),
         F.max("n_links").alias("max_links"),
         F.min("object_key").alias("object_key"),
+        F.count(F.lit(1)).alias("n_objects"),
+        F.max("c").alias("most_repeats"),
+        F.max(F.col("n_links") - F.col("c")).alias("most_others"),
     )
 
 
@@ -85,7 +91,7 @@ def profile_ids(feed: DataFrame, scope: DataFrame) -> DataFrame:
 
 
 def profile_from_counts(counts: DataFrame, scope: DataFrame) -> DataFrame:
-    """The profile from feed rows already counted per spelling, (ext_id, f)."""
+    """The profile from feed rows already counted per spelling, (ext_id, f); other columns stay."""
     spelled = counts.withColumn("folded", fold("ext_id"))
     joined = spelled.join(folded_links(scope), "folded", "left")
     x = F.coalesce(F.col("x"), F.lit(0)).cast("bigint")
@@ -96,7 +102,7 @@ def profile_from_counts(counts: DataFrame, scope: DataFrame) -> DataFrame:
         .otherwise(F.lit("flagged"))
     )
     return joined.select(
-        "ext_id",
+        *[c for c in counts.columns if c != "f"],
         F.col("f").cast("bigint").alias("f"),
         x.alias("x"),
         shared.alias("shared"),
@@ -182,6 +188,24 @@ def exclude_flagged(profile: DataFrame) -> DataFrame:
     return profile.where(F.col("outcome") == "accepted").select("ext_id", "object_key")
 
 
+def discrepancy_causes(feed: DataFrame, scope: DataFrame) -> DataFrame:
+    """Per flagged spelling that matches something, what it is flagged for.
+
+    ``duplicates_only`` marks spellings that would load if repeated feed lines and
+    repeated links were merged: one object, which has no other ID.
+    """
+    matched = spelling_counts(feed).withColumn("folded", fold("ext_id")).join(folded_links(scope), "folded")
+    other_ids = F.col("most_others") > 0
+    return matched.where((F.col("f") > 1) | (F.col("x") > 1) | (F.col("max_links") > 1)).select(
+        "ext_id",
+        "n_objects",
+        (F.col("f") > 1).alias("repeated_line"),
+        (F.col("most_repeats") > 1).alias("repeated_link"),
+        other_ids.alias("other_ids"),
+        ((F.col("n_objects") == 1) & ~other_ids).alias("duplicates_only"),
+    )
+
+
 def rule_sets(profile: DataFrame) -> DataFrame:
     """Per spelling, the rules it breaks ('1', '2', '3', '2,3') or 'accepted', with its report rows."""
     many = _many()

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from xrefspark.config import DEFAULT_CONFIG, LoadConfig
-from xrefspark.plans.context import LoadContext
+from xrefspark.functions.ids import is_valid_feed_id
+from xrefspark.operators import rules as R
+from xrefspark.plans.context import FEED_SQL, SCOPE_SQL, LoadContext
 from xrefspark.sources.tables import Tables
 
 #: Neighbouring keys that one task compares.
@@ -103,6 +105,76 @@ def key_gap_audit(spark: SparkSession, tables_dir: str, config: LoadConfig = DEF
     return unused.toDF(*columns).unionByName(reused)
 
 
+def discrepancy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reported ID and rule over all runs that had a feed: since when it is open, or how it ended.
+
+    The runs are a short list (one a week, say), so they travel as one value, and each
+    pair carries the list of the runs that reported it.
+    """
+    lines = Tables(spark, tables_dir).run_line
+    feed = lines.where(F.col("kind") == "feed")
+    runs = feed.agg(F.array_sort(F.collect_set("run_id")).alias("runs")).scalar()
+    latest = feed.agg(F.max("run_id")).scalar()
+    pairs = (
+        lines.where((F.col("kind") == "report") & F.col("rule").isNotNull() & F.array_contains(runs, F.col("run_id")))
+        .groupBy("ext_id", "rule")
+        .agg(F.array_sort(F.collect_set("run_id")).alias("reported"))
+        .withColumn("last_without", F.array_max(F.array_except(runs, "reported")))
+    )
+    since = F.array_min(
+        F.filter("reported", lambda run: F.col("last_without").isNull() | (run > F.col("last_without")))
+    )
+    fed = feed.where(F.col("run_id") == latest).select("ext_id", F.lit(True).alias("fed")).distinct()
+    return pairs.join(fed, "ext_id", "left").select(
+        "ext_id",
+        "rule",
+        F.size("reported").cast("bigint").alias("n_runs"),
+        F.array_min("reported").alias("first_run"),
+        F.array_max("reported").alias("last_run"),
+        F.when(since.isNotNull(), "open").when(F.col("fed").isNull(), "gone").otherwise("resolved").alias("status"),
+        since.alias("open_since"),
+    )
+
+
+def rejudge_past_runs(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+    """IDs of past feeds whose outcome or object would differ by the registry as it is now.
+
+    The lines of a run are summed up per ID, so feed, report and bulk lines need no join,
+    and all runs are matched with the registry at once.
+    """
+    ctx = LoadContext(spark, tables_dir, config)
+
+    def any_line(condition: Column) -> Column:
+        return F.coalesce(F.bool_or(condition), F.lit(False))
+
+    report, bulk = F.col("kind") == "report", F.col("kind") == "bulk"
+    then = (
+        ctx.tables.run_line.where(is_valid_feed_id("ext_id"))
+        .groupBy("run_id", "ext_id")
+        .agg(
+            F.count_if(F.col("kind") == "feed").alias("f"),
+            F.when(any_line(report & (F.col("rule") == 1)), "unmatched")
+            .when(any_line(report & F.col("rule").isin(2, 3)), "flagged")
+            .when(any_line(bulk), "accepted")
+            .otherwise("unknown")
+            .alias("outcome_then"),
+            F.min(F.when(bulk, F.col("object_key"))).alias("loaded"),
+        )
+        .where(F.col("f") > 0)
+    )
+    judged = R.profile_from_counts(then, ctx.scope).select(
+        "run_id",
+        "ext_id",
+        "outcome_then",
+        F.when(F.col("outcome_then") == "accepted", F.col("loaded")).alias("object_then"),
+        F.col("outcome").alias("outcome_now"),
+        F.when(F.col("outcome") == "accepted", F.col("object_key")).alias("object_now"),
+    )
+    return judged.where(
+        (F.col("outcome_then") != F.col("outcome_now")) | ~F.col("object_then").eqNullSafe(F.col("object_now"))
+    )
+
+
 # Reference SQL for the tests.
 
 LOAD_RUN_SUMMARY_SQL = """
@@ -131,3 +203,44 @@ UNION ALL
 SELECT min(k), max(k), 'reused', count(DISTINCT k), count(*), count(DISTINCT ns)
 FROM reused JOIN uses USING (k) GROUP BY island
 """
+
+DISCREPANCY_HISTORY_SQL = """
+WITH runs AS (SELECT run_id, row_number() OVER (ORDER BY run_id) AS n FROM run_line WHERE kind = 'feed' GROUP BY run_id),
+latest AS (SELECT max(run_id) AS run_id, max(n) AS n FROM runs),
+reported AS (SELECT DISTINCT ext_id, rule, run_id, n FROM run_line JOIN runs USING (run_id)
+             WHERE kind = 'report' AND rule IS NOT NULL),
+islands AS (SELECT *, n - row_number() OVER (PARTITION BY ext_id, rule ORDER BY n) AS island FROM reported),
+unbroken AS (SELECT ext_id, rule, min(run_id) AS since FROM islands GROUP BY ext_id, rule, island
+             HAVING max(n) = (SELECT n FROM latest)),
+fed AS (SELECT DISTINCT ext_id FROM run_line WHERE kind = 'feed' AND run_id = (SELECT run_id FROM latest))
+SELECT ext_id, rule, count(*) AS n_runs, min(run_id) AS first_run, max(run_id) AS last_run,
+       CASE WHEN any_value(since) IS NOT NULL THEN 'open'
+            WHEN ext_id NOT IN (SELECT ext_id FROM fed) THEN 'gone' ELSE 'resolved' END AS status,
+       any_value(since) AS open_since
+FROM reported LEFT JOIN unbroken USING (ext_id, rule) GROUP BY ext_id, rule
+"""
+
+REJUDGE_PAST_RUNS_SQL = f"""
+WITH scope AS ({SCOPE_SQL}),
+links AS (SELECT object_key, count(*) AS n_links FROM scope GROUP BY object_key),
+per_id AS (SELECT lower(acc_id) AS folded, count(*) AS x, max(n_links) AS most, min(object_key) AS object_key
+           FROM scope JOIN links USING (object_key) WHERE acc_id IS NOT NULL GROUP BY lower(acc_id)),
+fed AS (SELECT run_id, ext_id, count(*) AS f
+        FROM ({FEED_SQL.replace("line_no", "run_id").replace("id_feed", "(SELECT * FROM run_line WHERE kind = 'feed')")})
+        GROUP BY run_id, ext_id),
+reports AS (SELECT run_id, ext_id, min(rule) AS rule FROM run_line WHERE kind = 'report' GROUP BY run_id, ext_id),
+bulk AS (SELECT run_id, ext_id, min(object_key) AS object_key FROM run_line WHERE kind = 'bulk' GROUP BY run_id, ext_id),
+outcomes AS (
+  SELECT fed.run_id, fed.ext_id,
+         CASE WHEN rule = 1 THEN 'unmatched' WHEN rule IN (2, 3) THEN 'flagged'
+              WHEN bulk.run_id IS NOT NULL THEN 'accepted' ELSE 'unknown' END AS outcome_then,
+         bulk.object_key AS loaded,
+         CASE WHEN x IS NULL THEN 'unmatched' WHEN f = 1 AND x = 1 AND most = 1 THEN 'accepted' ELSE 'flagged' END AS outcome_now,
+         per_id.object_key AS matched
+  FROM fed LEFT JOIN reports ON reports.run_id = fed.run_id AND reports.ext_id = fed.ext_id
+  LEFT JOIN bulk ON bulk.run_id = fed.run_id AND bulk.ext_id = fed.ext_id
+  LEFT JOIN per_id ON folded = lower(fed.ext_id)),
+judged AS (SELECT run_id, ext_id, outcome_then, CASE WHEN outcome_then = 'accepted' THEN loaded END AS object_then,
+                  outcome_now, CASE WHEN outcome_now = 'accepted' THEN matched END AS object_now FROM outcomes)
+SELECT * FROM judged WHERE outcome_then <> outcome_now OR object_then IS DISTINCT FROM object_now
+"""

@@ -18,18 +18,23 @@ from pyspark.sql import functions as F
 from xrefspark.config import DEFAULT_CONFIG, SEARCH_CONFIG, LoadConfig
 from xrefspark.operators import feed_checks as FC
 from xrefspark.operators import rules as R
+from xrefspark.operators.keys import split_accession
+from xrefspark.operators.numbering import number_rows
+from xrefspark.operators.registry_checks import rows_to_set_aside
 from xrefspark.operators.report import render_report as _render_report
 from xrefspark.plans import load as LD
-from xrefspark.plans.checks import SELECT_FEED_SQL, VALIDATE_FEED_SQL
+from xrefspark.plans.checks import ORPHAN_REFERENCES_SQL, SELECT_FEED_SQL, VALIDATE_FEED_SQL
 from xrefspark.plans.context import FEED_SQL, LoadContext
 from xrefspark.plans.reconciliation import (
     BUILD_ACCESSION_ROWS_SQL,
     DISCREPANCIES_SQL,
     LOAD_COUNTS_SQL,
+    SPLIT_ACCESSION_SQL,
     new_rows,
 )
 from xrefspark.session import run_folder
 from xrefspark.sources import text
+from xrefspark.sources.registry import read_registry_table, write_registry_table
 from xrefspark.sources import xml as X
 from xrefspark.sources.tables import Tables
 
@@ -90,6 +95,46 @@ def catalog_fetch_feed_ids(
     return written
 
 
+def catalog_fetch_pages(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    config: LoadConfig = DEFAULT_CONFIG,
+    page_size: int = SEARCH_CONFIG.max_feed_ids,
+) -> DataFrame:
+    """Write the whole catalog selection as the ID list; return one row per page of ``page_size`` IDs.
+
+    ``missed`` marks the pages that a single search would leave out.
+    """
+    out = out_dir or run_folder(spark, "id_list")
+    numbered = number_rows(
+        FC.catalog_selection(Tables(spark, tables_dir).gene_catalog, config.organism).select("ext_id"), ["ext_id"], "n"
+    )
+    if numbered.isEmpty():
+        raise EmptyListError("the catalog selection is empty")
+    text.write_id_list(numbered, out, ["n"], ordered_partitions=True)
+    page = F.floor((F.col("n") - 1) / page_size) + 1
+    return (
+        numbered.groupBy(page.cast("bigint").alias("page"))
+        .agg(F.count(F.lit(1)).alias("n_ids"), F.min("ext_id").alias("first_id"), F.max("ext_id").alias("last_id"))
+        .withColumn("missed", F.col("page") > 1)
+    )
+
+
+def clean_registry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a registry without broken references and repeated links, its ID parts corrected.
+
+    The rows it lacks are written beside it, unchanged, with the reason for each.
+    """
+    out = out_dir or run_folder(spark, "clean_registry")
+    ctx = LoadContext(spark, tables_dir)
+    rows_to_set_aside(ctx.registry, ctx.lookups).write.mode("overwrite").parquet(f"{out}/set_aside")
+    gone = spark.read.parquet(f"{out}/set_aside").select("accession_key")
+    kept = split_accession(ctx.registry.join(gone, "accession_key", "left_anti"))
+    write_registry_table(kept, f"{out}/registry")
+    return read_registry_table(spark, f"{out}/registry")
+
+
 def stage_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the raw ID list: quarantine invalid lines, stop when none is valid."""
     work = out_dir or run_folder(spark, "stage")
@@ -204,3 +249,20 @@ WITH counts AS ({LOAD_COUNTS_SQL})
 SELECT n_discrepancies, n_associations, (SELECT max(accession_key) + 1 FROM accession) AS next_key
 FROM counts
 """
+
+CATALOG_FETCH_PAGES_SQL = """
+WITH chosen AS (SELECT ext_id, (row_number() OVER (ORDER BY ext_id) - 1) // 100000 + 1 AS page
+                FROM gene_catalog WHERE organism = 'Mus musculus' AND has_profiles)
+SELECT page, count(*) AS n_ids, min(ext_id) AS first_id, max(ext_id) AS last_id, page > 1 AS missed
+FROM chosen GROUP BY page
+"""
+
+CLEAN_REGISTRY_SQL = f"""
+WITH whole AS (SELECT * FROM accession WHERE accession_key NOT IN (SELECT accession_key FROM ({ORPHAN_REFERENCES_SQL}))),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY acc_id, namespace_key, object_key, object_type_key
+                                        ORDER BY accession_key) AS n FROM whole),
+split AS ({SPLIT_ACCESSION_SQL})
+SELECT r.accession_key, r.acc_id, s.prefix_part, s.numeric_part, namespace_key, object_key, object_type_key,
+       is_private, is_preferred, created_by_key, modified_by_key, creation_date, modification_date
+FROM ranked r JOIN split s ON s.accession_key = r.accession_key WHERE n = 1 OR r.acc_id IS NULL
+"""

@@ -16,6 +16,7 @@ recomputation can never produce different keys.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -35,6 +36,8 @@ from xrefspark.sources import text
 from xrefspark.functions.ids import is_valid_feed_id
 from xrefspark.sources.tables import staged_lines
 
+LOG = logging.getLogger(__name__)
+
 
 class FeedEmptyError(RuntimeError):
     """First gate: no valid feed line remains, so nothing is loaded."""
@@ -113,27 +116,35 @@ def reconcile(
     )
 
 
-def publish(spark: SparkSession, registry_path: str, outcome: RunOutcome) -> None:
+def publish(spark: SparkSession, registry_path: str, outcome: RunOutcome, backup_path: str) -> None:
     """Second gate, then replace the target namespace with the staged rows and verify it.
 
     The overwrite deletes the old partition before the new one takes its place. If it
-    fails in between, the rows are loaded once more from the staged bulk file, so that
-    the namespace isn't left empty, and the failure is raised all the same. So is a
-    partition that doesn't hold exactly the staged rows afterwards.
+    fails in between, the rows are loaded once more from the staged bulk file. If that
+    fails too, the old rows are put back from their copy at ``backup_path`` and the
+    failure is raised, so the namespace is never left empty.
     """
     if outcome.n_associations == 0:
         raise NoNewRowsError("no link was accepted; the registry is unchanged")
+    target = outcome.keys.target_namespace
+    reg.namespace_rows(spark, registry_path, target).write.mode("overwrite").parquet(backup_path)
     try:
         reg.overwrite_namespaces(outcome.staged_rows, registry_path)
-    except Exception as exc:
-        resume_refresh(spark, registry_path, outcome.bulk_path, outcome.keys.target_namespace)
-        raise reg.RefreshError("the refresh failed; the target namespace was loaded from the staged file") from exc
-    spark.catalog.refreshByPath(registry_path)
-    loaded = reg.namespace_rows(spark, registry_path, outcome.keys.target_namespace).count()
-    if loaded != outcome.n_associations:
-        raise reg.RefreshError(
-            f"target namespace holds {loaded} rows after the refresh, expected {outcome.n_associations}"
-        )
+        spark.catalog.refreshByPath(registry_path)
+        loaded = reg.namespace_rows(spark, registry_path, target).count()
+        if loaded != outcome.n_associations:
+            raise reg.RefreshError(
+                f"target namespace holds {loaded} rows after the refresh, expected {outcome.n_associations}"
+            )
+    except Exception as first:
+        LOG.warning("the refresh failed (%s); loading the staged rows again", first)
+        spark.catalog.refreshByPath(registry_path)
+        try:
+            resume_refresh(spark, registry_path, outcome.bulk_path, target)
+        except Exception as exc:
+            reg.overwrite_namespaces(reg.read_registry_table(spark, backup_path), registry_path)
+            spark.catalog.refreshByPath(registry_path)
+            raise reg.RefreshError("the refresh failed twice; the old target rows were put back") from exc
 
 
 def full_load(
@@ -155,7 +166,7 @@ def full_load(
     outcome = reconcile(
         spark, feed, registry, lookups, config, f"{work_dir}/report", f"{work_dir}/bulk"
     )
-    publish(spark, registry_path, outcome)
+    publish(spark, registry_path, outcome, f"{work_dir}/old_target")
     return reg.read_registry_table(spark, registry_path)
 
 

@@ -61,6 +61,12 @@ def discrepancies(spark: SparkSession, tables_dir: str, config: LoadConfig = DEF
     return R.discrepancies(ctx.feed.select("ext_id"), ctx.profile)
 
 
+def discrepancy_causes(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Why each flagged ID is flagged, and which would load if repeated lines and links were merged."""
+    ctx = LoadContext(spark, tables_dir, config)
+    return R.discrepancy_causes(ctx.feed, ctx.scope)
+
+
 def flagged_ids(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct spellings under any rule, never loaded."""
     return R.flagged_ids(LoadContext(spark, tables_dir, config).profile)
@@ -343,3 +349,13 @@ FROM old_links o FULL OUTER JOIN new_links n
   ON o.acc_id IS NOT DISTINCT FROM n.acc_id AND o.object_key = n.object_key
  AND o.object_type_key = n.object_type_key
 """
+
+DISCREPANCY_CAUSES_SQL = with_profile("""
+SELECT ext_id, count(DISTINCT s.object_key) AS n_objects, any_value(f) > 1 AS repeated_line,
+       count(*) > count(DISTINCT s.object_key) AS repeated_link,
+       bool_or(EXISTS (SELECT 1 FROM scope o WHERE o.object_key = s.object_key
+                       AND lower(o.acc_id) IS DISTINCT FROM lower(p.ext_id))) AS other_ids,
+       n_objects = 1 AND NOT other_ids AS duplicates_only
+FROM profile p JOIN scope s ON lower(s.acc_id) = lower(p.ext_id)
+WHERE outcome = 'flagged' GROUP BY ext_id
+""")
