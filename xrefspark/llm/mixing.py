@@ -98,7 +98,7 @@ def plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     )
     in_order = Window.partitionBy("source").orderBy("draw")
     cuts = (
-        ranged.join(F.broadcast(last_ranges), F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
+        ranged.join(F.broadcast(last_ranges) if are_few(sources) else last_ranges, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
         .groupBy("source", "budget", "before", "draw")
         .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("same"))
         .withColumn("before", F.col("before") + F.sum("words").over(in_order) - F.col("words"))
@@ -116,12 +116,16 @@ def plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     )
 
 
+def are_few(sources: DataFrame) -> bool:
+    """Whether a table with one row per source is small enough to broadcast."""
+    return sources.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
+
+
 def with_plan(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Join ``rows`` to the plan of their source; a NULL source counts as equal to NULL."""
-    few = sources.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     other = sources.withColumnRenamed("source", "_source")
     return rows.join(
-        F.broadcast(other) if few else other, F.col("source").eqNullSafe(F.col("_source")), "left"
+        F.broadcast(other) if are_few(sources) else other, F.col("source").eqNullSafe(F.col("_source")), "left"
     ).drop("_source")
 
 
