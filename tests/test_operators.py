@@ -256,19 +256,21 @@ def test_split_join_equals_a_plain_join(spark, how):
 def test_salted_join_gives_every_pair_once(spark):
     from xrefspark.operators.skew import salted_join
 
-    # One hot key on 1000 lines with three partners, and cold keys with one or two.
+    # Keys hot on the left, on the right and on both sides, and cold keys with one or two partners.
     big = [("hot", i) for i in range(1000)] + [(f"c{i % 20}", 1000 + i) for i in range(100)]
     other = [("hot", j) for j in range(3)] + [(f"c{i}", 100 + i) for i in range(20)] + [("c3", 999)]
-    b = spark.createDataFrame(big, "k STRING, line_no INT")
-    o = spark.createDataFrame(other, "k STRING, j INT")
+    both = [("both", i) for i in range(50)]
     spark.conf.set(HOT_KEY_ROWS_CONF, "100")
     try:
-        got = sorted(tuple(r) for r in salted_join(b, o, "k", "line_no").select("k", "line_no", "j").collect())
+        for left, right in ((big + both, other + both), (other + both, big + both)):
+            a = spark.createDataFrame(left, "k STRING, i INT")
+            b = spark.createDataFrame(right, "k STRING, j INT")
+            got = sorted(tuple(r) for r in salted_join(a, b, "k", "i", "j").select("k", "i", "j").collect())
+            expected = sorted((k, i, j) for k, i in left for k2, j in right if k == k2)
+            assert len(expected) == 3000 + 100 + 5 + 2500
+            assert got == expected
     finally:
         spark.conf.unset(HOT_KEY_ROWS_CONF)
-    expected = sorted((k, i, j) for k, i in big for k2, j in other if k == k2)
-    assert len(expected) == 3000 + 100 + 5
-    assert got == expected
 
 
 def test_report_padding_counts_characters(spark):

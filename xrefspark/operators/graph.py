@@ -11,9 +11,10 @@ labels are checkpointed to the shared checkpoint folder, which keeps the lineage
 short and lets a lost executor recompute one round only. A component's label is
 its smallest object key.
 
-The object side of the edges is where a placeholder object can hold a large
-share of all links, so that join broadcasts the labels of hot objects (see
-:func:`split_join`); everything else is aggregation with map-side combining.
+A placeholder object, or an ID on very many objects, can hold a large share of
+all edges. So the edges of every node and object are numbered into parts of
+bounded size once, before the rounds, and a label is copied once per part
+when it is joined to them; everything else is aggregation with map-side combining.
 """
 
 from __future__ import annotations
@@ -46,53 +47,57 @@ def _jump(objects: DataFrame) -> DataFrame:
         fan_in, "label"
     )
     jumped = split_join(objects, parents, ["label"], "fan_in", "left")
-    return jumped.select("object_key", F.coalesce("parent", "label").alias("label"), "degree")
+    return jumped.select("object_key", F.coalesce("parent", "label").alias("label"), "object_key_parts")
 
 
-def node_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(node, label) and (object_key, label) for every node and object with an edge.
+def _in_parts(edges: DataFrame, key: str, other: str) -> DataFrame:
+    """``<key>_parts``, how many parts the edges of a key have, and ``<key>_part``, each edge's own.
 
-    ``edges`` holds distinct (node, object_key) pairs.
+    Only keys with several parts are broadcast, at most one for each per-task budget of edges.
     """
+    budget = hot_key_rows(edges.sparkSession)
+    sizes = edges.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / budget).cast("int").alias("several"))
+    parts = F.coalesce("several", F.lit(1))
+    return edges.join(F.broadcast(sizes.where(F.col("several") > 1)), key, "left").select(
+        *edges.columns,
+        parts.alias(f"{key}_parts"),
+        F.pmod(F.xxhash64(other), parts).cast("int").alias(f"{key}_part"),
+    )
+
+
+def _least_labels(labelled_edges: DataFrame, key: str) -> DataFrame:
+    parts = f"{key}_parts"
+    return labelled_edges.groupBy(key).agg(F.min("label").alias("label"), F.max(parts).alias(parts))
+
+
+def _with_labels(edges: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """Every edge with the label of its ``key``."""
+    part = F.explode(F.sequence(F.lit(0), F.col(f"{key}_parts") - 1))
+    return edges.join(labels.select(key, "label", part.alias(f"{key}_part")), [key, f"{key}_part"])
+
+
+def node_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, label) and (object_key, label) for every node and object with an edge."""
     checkpoint_root(edges.sparkSession)
-    edges = edges.select("node", "object_key").distinct().checkpoint(eager=True)
-    nodes = edges.groupBy("node").agg(F.min("object_key").alias("label")).checkpoint(eager=True)
+    edges = edges.select("node", "object_key").distinct().checkpoint()
+    edges = _in_parts(_in_parts(edges, "node", "object_key"), "object_key", "node").checkpoint()
+    nodes = _least_labels(edges.withColumn("label", F.col("object_key")), "node").checkpoint()
     total = _label_sum(nodes)
-    # Edges are distinct, so an object's edge count is its degree; it does not
-    # change between rounds, so whether any object is hot is known once (the hot
-    # set is bounded by edges / budget). Without hot objects the join back to
-    # the IDs is a plain shuffle join.
-    any_hot = not (
-        edges.groupBy("object_key")
-        .agg(F.count(F.lit(1)).alias("degree"))
-        .where(F.col("degree") > hot_key_rows(edges.sparkSession))
-        .isEmpty()
-    )
     rounds = 0
     while True:
-        objects = (
-            edges.join(nodes, "node")
-            .groupBy("object_key")
-            .agg(F.min("label").alias("label"), F.count(F.lit(1)).alias("degree"))
-        )
+        objects = _least_labels(_with_labels(edges, nodes, "node"), "object_key")
         # Shallow graphs settle in a couple of plain rounds; jumping starts only
         # when they have not, which is when chains are long.
         if rounds >= JUMP_AFTER_ROUNDS:
             objects = _jump(objects)
         rounds += 1
-        back = (
-            split_join(edges, objects, ["object_key"], "degree")
-            if any_hot
-            else edges.join(objects, "object_key")
-        )
-        updated = back.groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        new_total = _label_sum(updated)
-        nodes = updated
+        nodes = _least_labels(_with_labels(edges, objects, "object_key"), "node").checkpoint()
+        new_total = _label_sum(nodes)
         if new_total == total:
             break
         total = new_total
-    objects = edges.join(nodes, "node").groupBy("object_key").agg(F.min("label").alias("label"))
-    return nodes, objects
+    objects = _least_labels(_with_labels(edges, nodes, "node"), "object_key")
+    return nodes.select("node", "label"), objects.select("object_key", "label")
 
 
 def components(edges: DataFrame, object_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

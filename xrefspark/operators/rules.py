@@ -120,15 +120,14 @@ def match_ids(feed: DataFrame, scope: DataFrame) -> DataFrame:
     """Every (feed row, scope row) pair that matches ignoring case.
 
     A spelling on f rows matching x scope rows gives f * x pairs; this is the
-    one operator whose output is a product, so it joins rows. A folded ID on
-    many feed lines is salted by line number (see :func:`salted_join`), so its
-    pairs are produced by several tasks.
+    one operator whose output is a product, so it joins rows. The pairs of a folded
+    ID with very many of them are produced by several tasks (see :func:`salted_join`).
     """
     left = feed.select("line_no", "ext_id", fold("ext_id").alias("folded"))
     right = scope.where(F.col("acc_id").isNotNull()).select(
         fold("acc_id").alias("folded"), "accession_key", "object_key"
     )
-    return salted_join(left, right, "folded", "line_no").select(
+    return salted_join(left, right, "folded", "line_no", "accession_key").select(
         "line_no", "ext_id", "accession_key", "object_key"
     )
 

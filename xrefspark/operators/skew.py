@@ -61,37 +61,36 @@ def split_join(
     return hot_part.unionByName(cold_part.select(*hot_part.columns))
 
 
-def salted_join(
-    big: DataFrame,
-    other: DataFrame,
-    on: str,
-    spread: str,
-) -> DataFrame:
-    """Inner join of two row sets on ``on`` where ``big`` may hold hot keys on many rows.
-
-    Keys carrying more than the per-task budget of ``big`` rows get
-    ``s = ceil(rows / budget)`` salts: each such ``big`` row takes salt
-    ``spread mod s`` (``spread`` is a column that varies across the key's rows,
-    such as a line number), and each matching ``other`` row is copied once per
-    salt. The join then runs on (key, salt), so a hot key is spread over ``s``
-    tasks while every pair is still produced exactly once. The table of hot
-    keys is broadcast; it holds at most ``rows / budget`` keys.
+def salted_join(left: DataFrame, right: DataFrame, on: str, left_spread: str, right_spread: str) -> DataFrame:
+    """Inner join of two row sets that may both hold many rows of one key.
+
+    A key with more pairs than the per-task budget is cut into a grid: its rows on each
+    side are dealt over salts by ``left_spread`` and ``right_spread`` (columns that vary
+    across a key's rows, such as a line number), and copied once per salt of the other
+    side. Each cell of the grid is a join key of its own with at most about ``budget``
+    pairs, and every pair is still produced exactly once. Such a key has over
+    ``sqrt(budget)`` rows on one side, which bounds the broadcast table of them.
     """
-    budget = hot_key_rows(big.sparkSession)
-    per_key = big.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    hot = per_key.where(F.col("_n") > budget).select(
-        on, F.ceil(F.col("_n") / F.lit(budget)).cast("int").alias("_salts")
+    budget = hot_key_rows(left.sparkSession)
+    n, m = (side.groupBy(on).agg(F.count(F.lit(1)).alias(c)) for side, c in ((left, "_n"), (right, "_m")))
+    cells = F.col("_n").cast("double") * F.col("_m") / budget
+    left_salts = F.least(F.ceil(cells), F.ceil(F.col("_n") / budget**0.5))
+    hot = (
+        n.join(m, on)
+        .where(cells > 1)
+        .select(on, left_salts.cast("int").alias("_lefts"), F.ceil(cells / left_salts).cast("int").alias("_rights"))
+    )
+
+    def salted(side: DataFrame, own: str, spread: str, other: str) -> DataFrame:
+        salts = {c: F.coalesce(f"{c}s", F.lit(1)) for c in (own, other)}
+        return side.join(F.broadcast(hot), on, "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(spread), salts[own]).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), salts[other] - 1)).alias(other),
+        )
+
+    return (
+        salted(left, "_left", left_spread, "_right")
+        .join(salted(right, "_right", right_spread, "_left"), [on, "_left", "_right"])
+        .drop("_left", "_right")
     )
-    left = big.join(F.broadcast(hot), on, "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.col(spread), F.col("_salts")).cast("int")),
-    ).drop("_salts")
-    right = other.join(F.broadcast(hot), on, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col("_salts") - 1)
-            )
-        ),
-    ).drop("_salts")
-    return left.join(right, [on, "_salt"], "inner").drop("_salt")
