@@ -39,6 +39,8 @@ HASH_SEED = 42
 BLOCK = 20_000
 #: Pairs of leaves under two nodes from which on they are compared at once.
 LEAF_PAIRS = 64
+#: Copies of a block that a task hands on at a time.
+SIDES = 32
 
 _SIGN = np.uint64(1 << 63)
 
@@ -131,23 +133,26 @@ def spanning_links(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
         root = low
 
 
-def block_pairs(low: np.ndarray, high: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Pairs of blocks whose keys can be close: the bits all keys of each share differ in few places."""
-    spread = low ^ high
+def free_bits(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The bits that the keys from ``low`` to ``high`` needn't share: from the first in which these differ."""
+    free = low ^ high
     for shift in (1, 2, 4, 8, 16, 32):
-        spread = spread | (spread >> np.uint64(shift))
-    pairs = []
-    for i in range(len(low)):
-        differ = (low[i] ^ low[i:]) & ~(spread[i] | spread[i:])
-        pairs += [(i, i + int(k)) for k in np.flatnonzero(np.bitwise_count(differ) <= max_bits)]
-    return pairs
+        free = free | (free >> np.uint64(shift))
+    return free
+
+
+def near_blocks(at: int, low: np.ndarray, free: np.ndarray, max_bits: int) -> np.ndarray:
+    """Blocks that may hold keys close to those of block ``at``, itself included."""
+    differ = (low[at] ^ low) & ~(free[at] | free)
+    return np.flatnonzero(np.bitwise_count(differ) <= max_bits)
 
 
 def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(node, object_key): fingerprints and the smallest one that a task found them linked to.
 
     ``fingerprints`` holds each value once. Only the ends of the blocks reach the Spark
-    driver, 16 bytes for BLOCK fingerprints.
+    driver, 16 bytes for BLOCK fingerprints, and every task; which blocks meet is found
+    by the tasks.
     """
     spark = fingerprints.sparkSession
     checkpoint_root(spark)
@@ -167,9 +172,18 @@ def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
     ends = blocks.select("low", "high").orderBy("low").toPandas()
     low, high = (ends[c].to_numpy(np.int64).view(np.uint64) ^ _SIGN for c in ("low", "high"))
-    sides = [
-        (i, j, int(ends["low"][k])) for i, j in block_pairs(low, high, max_bits) for k in ((i, j) if i < j else (i,))
-    ]
+    tops = spark.sparkContext.broadcast((low, free_bits(low, high)))
+
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A copy of every block for each block it has to meet."""
+        low, free = tops.value
+        for batch in batches:
+            for start, keys in zip(batch.column("low").to_numpy().view(np.uint64) ^ _SIGN, batch.column("keys")):
+                at = int(np.searchsorted(low, start))
+                near = near_blocks(at, low, free, max_bits)
+                for some in np.split(near, range(SIDES, len(near), SIDES)):
+                    pair = [pa.array(f(some, at), pa.int32()) for f in (np.minimum, np.maximum)]
+                    yield pa.RecordBatch.from_arrays([*pair, pa.array([keys.as_py()] * len(some))], ["first", "second", "keys"])
 
     def joined(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
@@ -186,8 +200,8 @@ def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         return pa.table({"node": signed[linked], "object_key": signed[root[linked]]})
 
     return (
-        spark.createDataFrame(sides, "first int, second int, low bigint")
-        .join(blocks.select("low", "keys"), "low")
+        blocks.select("low", "keys")
+        .mapInArrow(sides, "first int, second int, keys binary")
         .groupBy("first", "second")
         .applyInArrow(joined, "node bigint, object_key bigint")
     )
