@@ -29,6 +29,7 @@ from xrefspark.operators import keys as K
 from xrefspark.operators import rules as R
 from xrefspark.operators.feed_checks import validate_feed
 from xrefspark.operators.lookups import ResolvedKeys, resolve_config
+from xrefspark.operators.numbering import number_rows
 from xrefspark.operators.report import render_report
 from xrefspark.sources import registry as reg
 from xrefspark.sources import snapshots
@@ -216,6 +217,54 @@ def resume_refresh(
     return reg.read_registry_table(spark, registry_path)
 
 
+def roll_back_target(
+    spark: SparkSession,
+    registry_path: str,
+    load_runs: DataFrame,
+    run_lines: DataFrame,
+    lookups: dict[str, DataFrame],
+    work_dir: str,
+    config: LoadConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Undo a bad refresh: give the target namespace the links that the last complete run loaded.
+
+    The links come from that run's bulk lines and get new keys, since other loads may
+    have used the old ones. They are staged first, and the present target rows are
+    copied, so a failed write puts those back. Without a complete run that loaded
+    anything the job fails and changes nothing. Returns the registry afterwards.
+    """
+    keys = resolve_config(spark, lookups, config, ["target namespace", "object type", "load user"])
+    links = run_lines.where(
+        (F.col("kind") == "bulk") & F.col("accession_key").isNotNull() & F.col("object_key").isNotNull()
+    )
+    complete = load_runs.where(F.col("ended_at").isNotNull()).join(links.select("run_id").distinct(), "run_id")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("started_at") / 86_400).cast("int"))
+    run = complete.select("run_id", day.alias("day")).orderBy(F.desc("run_id"), "day").first()
+    if run is None:
+        raise reg.RefreshError("no complete run has loaded a link; the registry is unchanged")
+    keyed = number_rows(
+        links.where(F.col("run_id") == run["run_id"]).select("ext_id", "line_id", "object_key"),
+        ["ext_id", "line_id"],
+        "accession_key",
+        read_next_key(reg.read_registry_table(spark, registry_path)),
+    )
+    rows = K.build_accession_rows(keyed, keys.target_namespace, keys.object_type, keys.load_user, run["day"])
+    rows.write.parquet(f"{work_dir}/restored_target")
+    staged = reg.read_registry_table(spark, f"{work_dir}/restored_target")
+    present = f"{work_dir}/replaced_target"
+    reg.namespace_rows(spark, registry_path, keys.target_namespace).write.parquet(present)
+    try:
+        reg.overwrite_namespaces(staged, registry_path)
+    except Exception as exc:
+        replaced = reg.read_registry_table(spark, present)
+        if not replaced.isEmpty():
+            reg.overwrite_namespaces(replaced, registry_path)
+        raise reg.RefreshError("the roll-back failed; the target rows are as before") from exc
+    finally:
+        spark.catalog.refreshByPath(registry_path)
+    return reg.read_registry_table(spark, registry_path)
+
+
 def upsert_target_links(
     spark: SparkSession,
     registry_path: str,
