@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """Every piece of every document: its token IDs and its place in the training sequences."""
     return packing.pack_texts(docs)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from xrefspark.llm.documents import LOWER, read_table
-from xrefspark.session import checkpoint_root
+from xrefspark.session import checkpoint_root, run_folder
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -176,7 +176,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``."""
     spark = pieces.sparkSession
     checkpoint_root(spark)
-    stored = pieces.withColumn("_part", F.spark_partition_id()).checkpoint()
+    # Compressed, as token IDs take several times the room in a checkpoint.
+    path = run_folder(spark, "pieces")
+    pieces.withColumn("_part", F.spark_partition_id()).write.parquet(path, compression="zstd")
+    stored = spark.read.parquet(path)
     counts = stored.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     slots = spark.createDataFrame(plan_slots(histogram, capacity), SLOTS)
@@ -199,12 +202,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of every document stands in training sequences of CAPACITY tokens."""
-    return pack_texts(read_table(spark, tables_dir, "documents"), tokenizer_dir)
+    """Where each piece of every document stands in training sequences of CAPACITY tokens.
+
+    The IDs are given as their checksum, to compare runs by; ``pack_texts`` returns them.
+    """
+    packed = pack_texts(read_table(spark, tables_dir, "documents"), tokenizer_dir)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs``; the IDs themselves are left as their checksum."""
+    """Tokenize and pack ``docs``: every piece with its token IDs and its place.
+
+    ``ids`` holds little-endian 32-bit numbers. The pieces of one ``sequence_id``, joined
+    by ``offset``, are a training sequence.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces)
+    return pack(token_pieces(docs, path))
