@@ -2,9 +2,10 @@
 
 A gear hash rolls over the bytes of every text and ends a chunk wherever its top bits
 are zero. Where a chunk ends depends on the last few bytes alone, so a passage is cut
-the same way in every text, whatever was inserted before it. Chunks are compared by
-their digests; a run of neighbouring chunks that all occur in other documents is a
-repeated passage.
+the same way in every text, whatever was inserted before it. Texts are compared by the
+digests of stretches: neighbouring chunks that together have just MIN_WORDS words. A
+single chunk is a common phrase at most, a stretch is a passage of its own. A run of
+neighbouring stretches that the same other document holds is a repeated passage.
 
 The digests are aggregated with map-side combining to the smallest and the largest ID
 that holds them, so a passage in a third of all texts is no large group. The repeated
@@ -14,10 +15,10 @@ sides; that lets adaptive execution split the rows of a frequent digest.
 A run ends at the last boundary inside the passage, so MIN_WORDS is well below the
 length of the passages to be found (see there).
 
-Defined results: a NULL or empty text has no chunks; a passage that repeats within one
+Defined results: a NULL or empty text has no stretches; a passage that repeats within one
 document only, or in rows of the same ID, is not reported; rows without an ID take no
 part; a word repeated many times in a row may hold no boundary and is then compared as
-one chunk with all of it; an empty table gives an empty result; further columns are ignored.
+one chunk with all of it; passages with different first holders may overlap; an empty table gives an empty result; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 from xrefspark.llm.documents import read_table
 from xrefspark.session import checkpoint_root
 
-#: Words in a run of repeated chunks from which on it is reported. A run lacks the part
-#: of a chunk at both ends of the passage, some five words each on average, so that 20
+#: Words of a stretch, and so of the shortest passage reported. A passage lacks the part
+#: of a chunk at both of its ends, some five words each on average, so that 20
 #: finds nearly all passages of 50 words (by the exponential lengths of chunks, 98%;
 #: 99.7% of those of 60) and most of 30.
 MIN_WORDS = 20
@@ -42,7 +43,10 @@ MASK = np.uint16(0xF800)
 #: Random 16-bit number of each byte. A 16-bit hash forgets a byte after 16 steps.
 GEAR = np.random.default_rng(5).integers(0, 1 << 16, 256, dtype=np.uint16)
 
-CHUNKS = "doc_id bigint, digests array<bigint>, stops array<int>, words array<int>"
+STRETCHES = (
+    "doc_id bigint, digests array<bigint>, starts array<int>, stops array<int>, "
+    "first_words array<int>, last_words array<int>"
+)
 
 
 def boundaries(data: np.ndarray) -> np.ndarray:
@@ -59,62 +63,75 @@ def boundaries(data: np.ndarray) -> np.ndarray:
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
-def chunk(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """Digest, end (in characters) and words begun so far, for each chunk of a text that isn't empty."""
+def stretches(text: str, min_words: int = MIN_WORDS) -> tuple[list[int], *tuple[np.ndarray, ...]]:
+    """Digest, start, stop (in characters), words before and words up to the end, for each
+    stretch of a text that isn't empty.
+
+    These are the shortest stretches from each chunk on and those back from each chunk, in
+    order, so that a run of them reaches from the first shared chunk to the last. A word
+    cut by the start counts as one, so which chunks make a stretch depends on them alone.
+    """
     from xxhash import xxh64_intdigest
 
     raw = text.encode()
     data = np.frombuffer(raw, np.uint8)
     ends = boundaries(data)
-    starts = [0, *ends[:-1].tolist()]
-    digests = [xxh64_intdigest(raw[a:b]) for a, b in zip(starts, ends.tolist())]
+    starts = np.concatenate([[0], ends[:-1]])
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     begun = np.cumsum(~blank & np.concatenate([[True], blank[:-1]]), dtype=np.int32)
-    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
-    return digests, characters[ends - 1], begun[ends - 1]
+    before, until = begun[starts] - ~blank[starts], begun[ends - 1]
+    n, every = len(ends), np.arange(len(ends))
+    last = np.maximum(np.searchsorted(until, before + min_words), every)
+    first = np.minimum(np.searchsorted(before, until - min_words, "right") - 1, every)
+    forward, back = every[last < n] * n + last[last < n], first[first >= 0] * n + every[first >= 0]
+    i, j = np.divmod(np.unique(np.concatenate([forward, back])), n)
+    digests = [xxh64_intdigest(raw[a:b]) for a, b in zip(starts[i].tolist(), ends[j].tolist())]
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)]).astype(np.int32)
+    return digests, characters[starts[i]], characters[ends[j]], before[i].astype(np.int32), until[j]
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk: (doc_id, row, place, digest, start, stop, n_words)."""
+def all_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per stretch: (doc_id, row, place, digest, start, stop, first_word, last_word)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                digests, stops, words = zip(*(chunk(t.as_py()) for t in batch.column("text")))
+                digests, *places = zip(*(stretches(t.as_py(), min_words) for t in batch.column("text")))
                 offsets = np.cumsum([0, *map(len, digests)]).astype(np.int32)
                 flat = np.fromiter((d for ds in digests for d in ds), np.uint64, offsets[-1]).view(np.int64)
-                lists = [pa.ListArray.from_arrays(offsets, v) for v in (flat, np.concatenate(stops), np.concatenate(words))]
+                lists = [pa.ListArray.from_arrays(offsets, v) for v in (flat, *map(np.concatenate, places))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *lists], ["doc_id", "digests", "stops", "words"]
+                    [batch.column("doc_id"), *lists], [c.split()[0] for c in STRETCHES.split(", ")]
                 )
 
     cut = (
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
         .where(F.col("doc_id").isNotNull() & (F.col("text") != ""))
-        .mapInArrow(rows, CHUNKS)
+        .mapInArrow(rows, STRETCHES)
         .withColumn("row", F.monotonically_increasing_id())
     )
-    before = [F.coalesce(F.get(c, F.col("place") - 1), F.lit(0)) for c in ("stops", "words")]
     return cut.select("*", F.posexplode("digests").alias("place", "digest")).select(
         "doc_id",
         "row",
         "place",
         "digest",
-        before[0].alias("start"),
+        F.get("starts", "place").alias("start"),
         F.get("stops", "place").alias("stop"),
-        (F.get("words", "place") - before[1]).alias("n_words"),
+        F.get("first_words", "place").alias("first_word"),
+        F.get("last_words", "place").alias("last_word"),
     )
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``docs`` that other documents hold too.
 
-    ``start`` and ``stop`` are character positions, ``first_doc_id`` the smallest ID with
-    a part of the passage: to keep one copy, cut the passage out of all other documents.
+    ``start`` and ``stop`` are character positions, ``first_doc_id`` the smallest ID that
+    holds the passage, stretch by stretch: to keep one copy, cut the passage out of all
+    other documents. Where the first holder changes, a new passage begins.
     """
     checkpoint_root(docs.sparkSession)
-    cut = chunks(docs)
+    cut = all_stretches(docs, min_words)
     shared = (
         cut.groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
@@ -122,19 +139,17 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .drop("last")
         .checkpoint()
     )
-    in_text = Window.partitionBy("row").orderBy("place")
+    of_holder = Window.partitionBy("row", "first_doc_id").orderBy("place")
     return (
         cut.join(shared, "digest")
-        .withColumn("run", F.col("place") - F.row_number().over(in_text))
-        .groupBy("row", "run")
+        .withColumn("run", F.col("place") - F.row_number().over(of_holder))
+        .groupBy("row", "first_doc_id", "run")
         .agg(
             F.first("doc_id").alias("doc_id"),
             F.min("start").alias("start"),
             F.max("stop").alias("stop"),
-            F.sum("n_words").alias("n_words"),
-            F.min("first_doc_id").alias("first_doc_id"),
+            (F.max("last_word") - F.min("first_word")).cast("bigint").alias("n_words"),
         )
-        .where(F.col("n_words") >= min_words)
         .select("doc_id", "start", "stop", "n_words", "first_doc_id")
     )
 
