@@ -4,7 +4,7 @@ One Aho-Corasick automaton runs over the words of every text and finds notice ph
 and identifier tags at once. The expression after a tag (``MIT OR (GPL-2.0-only WITH
 Classpath-exception-2.0)``) is turned into postfix order by the shunting-yard method and
 evaluated: of licences joined by OR the freest counts, joined by AND the strictest, and
-WITH loosens a licence by its exception.
+WITH loosens a licence by its exception. A licence of unknown name counts as the strictest.
 
 Defined results: a NULL or empty text has no words, no labels and score 0; repeated rows
 are each reported; an expression that breaks off counts as far as it makes sense; an
@@ -14,9 +14,9 @@ empty table gives an empty result; further columns are ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +74,8 @@ _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
 _RAW_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_EXPRESSION = re.compile(r"[():]|[A-Za-z0-9][A-Za-z0-9.+-]*|\n|[^\s]")
+_IDENTIFIER = re.compile(r"(?:DocumentRef-[A-Za-z0-9.-]+:)?[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?")
+_EXPRESSION = re.compile(rf"{_IDENTIFIER.pattern}|\n|[^\s]")
 
 RESULT = (
     "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
@@ -93,10 +94,20 @@ def label_of(identifier: str) -> str:
     return re.sub(r"-[\d.]+$", "", name) if name.startswith("cc") else re.sub(r"(\.0)+$", "", name)
 
 
-def postfix(tokens: list[str]) -> list[str]:
-    """Operands and operators in postfix order; what doesn't fit the grammar ends the expression."""
-    out, held, operand_next = [], [], True
-    for token in tokens:
+def _is_prose(token: str, following: str | None) -> bool:
+    """Whether a plain word goes on as a sentence (``MIT and the rest``), not as an expression."""
+    plain = token.isalpha() and not token.isupper() and freedom(label_of(token)) is None
+    return plain and following is not None and following[0].isalnum() and following.lower() not in PRECEDENCE
+
+
+def postfix(tokens: Iterable[str], tagged: bool = True) -> list[str]:
+    """Operands and operators in postfix order; what doesn't fit the grammar ends the expression.
+
+    Any identifier is an operand. Only after an operator in small letters, or at the start
+    if that isn't ``tagged`` by a colon, may a sentence follow instead.
+    """
+    out, held, operand_next, formal = [], [], True, tagged
+    for token, following in pairwise(chain(tokens, [None])):
         word = token.lower()
         if operand_next and token == "(":
             held.append(token)
@@ -107,8 +118,13 @@ def postfix(tokens: list[str]) -> list[str]:
             while held and PRECEDENCE.get(held[-1], 0) >= PRECEDENCE[word]:
                 out.append(held.pop())
             held.append(word)
-            operand_next = True
-        elif operand_next and (held[-1:] == ["with"] or freedom(label_of(token)) is not None):
+            operand_next, formal = True, token.isupper()
+        elif (
+            operand_next
+            and word not in PRECEDENCE
+            and _IDENTIFIER.fullmatch(token)
+            and (formal or not _is_prose(token, following))
+        ):
             out.append(token)
             operand_next = False
         else:
@@ -155,8 +171,9 @@ def _expression_at(text: str, word: int) -> list[str]:
     """Postfix order of the expression after the tag whose first word has this number."""
     end = next(islice(_RAW_WORD.finditer(text), word + 2, None)).end()
     tokens = [m.group() for m in _EXPRESSION.finditer(text[end : end + 1000])]
-    tokens = tokens[1:] if tokens[:1] == [":"] else tokens
-    return postfix(tokens[: tokens.index("\n")] if "\n" in tokens else tokens)
+    tagged = tokens[:1] == [":"]
+    tokens = tokens[1:] if tagged else tokens
+    return postfix(tokens[: tokens.index("\n")] if "\n" in tokens else tokens, tagged)
 
 
 def scan_text(text: str | None) -> tuple:
