@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain, islice, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -170,10 +170,11 @@ def _automaton():
 def _expression_at(text: str, word: int) -> list[str]:
     """Postfix order of the expression after the tag whose first word has this number."""
     end = next(islice(_RAW_WORD.finditer(text), word + 2, None)).end()
-    tokens = [m.group() for m in _EXPRESSION.finditer(text[end : end + 1000])]
-    tagged = tokens[:1] == [":"]
-    tokens = tokens[1:] if tagged else tokens
-    return postfix(tokens[: tokens.index("\n")] if "\n" in tokens else tokens, tagged)
+    # Read one by one up to the end of the expression or its line, however long the line is.
+    tokens = takewhile(lambda t: t != "\n", (m.group() for m in _EXPRESSION.finditer(text, end)))
+    first = next(tokens, None)
+    tagged = first == ":"
+    return postfix(tokens if tagged or first is None else chain([first], tokens), tagged)
 
 
 def scan_text(text: str | None) -> tuple:
