@@ -1,7 +1,7 @@
 """Secret scans: find credential-like strings and judge them by who else holds them.
 
-Every text is searched with built-in regular-expression functions for three kinds of
-candidate. A credential pasted from a manual occurs with many owners, a leaked one with
+Every text is searched with built-in regular-expression functions for several kinds
+of candidate. A credential pasted from a manual occurs with many owners, a leaked one with
 its owner alone. So the hashes of all candidates are aggregated over the corpus by
 distinct repositories and owners, and each candidate is judged:
 
@@ -26,24 +26,51 @@ from xrefspark.session import checkpoint_root
 
 
 class Kind(NamedTuple):
-    """A kind of candidate; ``group`` is the part of a match that is the credential."""
+    """A kind of candidate; ``group`` is the part of a match that is the credential.
+
+    ``mark`` is a text that every match holds, to pass over most texts quickly.
+    """
 
     name: str
     pattern: str
     group: int
     least: int
+    mark: str = ""
 
 
-KINDS = (
+#: Kinds that are counted and hashed in columns of their own.
+BASE_KINDS = (
     Kind(
         "assign",
         r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),
-    Kind("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    Kind("access", r"AKIA[A-Z0-9]{16,}", 0, 20, "AKIA"),
     Kind("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+#: All kinds: also credentials known by their shape, without a keyword before them.
+KINDS = (
+    *BASE_KINDS,
+    Kind(
+        "token",
+        r"(?<![A-Za-z0-9])(?:gh[opsur]_[A-Za-z0-9]{20,}|github_pat_[A-Za-z0-9_]{20,}|glpat-[A-Za-z0-9_-]{20,}"
+        r"|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|xox[abeoprs]-[A-Za-z0-9-]{10,}|npm_[A-Za-z0-9]{36,}"
+        r"|hf_[A-Za-z0-9]{30,}|AIza[A-Za-z0-9_-]{35,}|sk-[A-Za-z0-9_-]{32,}|ASIA[A-Z0-9]{16,})",
+        0,
+        14,
+    ),
+    Kind("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*\.[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){0,2}", 0, 20, "eyJ"),
+    # A block that breaks off ends with its last line of key material.
+    Kind(
+        "private_key",
+        r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:[\s\S]*?-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----|(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{16,})*)",
+        0,
+        27,
+        "PRIVATE KEY",
+    ),
+)
 
 #: Owners from which on a string counts as a widely copied example.
 EXAMPLE_OWNERS = 3
@@ -77,7 +104,7 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
         )
 
     found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda acc: acc["spans"])
-    may_match = text.contains("AKIA") if kind.name == "access" else text.rlike(kind.pattern)
+    may_match = text.contains(kind.mark) if kind.mark else text.rlike(kind.pattern)
     return F.when(may_match, found).otherwise(none)
 
 
@@ -175,8 +202,8 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = _written(F.col("spans"))
     return with_verdicts.select(
         "doc_id",
-        *[of_kind(i).alias(f"n_{kind.name}") for i, kind in enumerate(KINDS)],
-        F.sha2(written, 256).alias("base_sha256"),
+        *[of_kind(i).alias(f"n_{kind.name}") for i, kind in enumerate(BASE_KINDS)],
+        F.sha2(_written(F.filter("spans", lambda s: s["kind"] < len(BASE_KINDS))), 256).alias("base_sha256"),
         written.alias("spans"),
         _written(with_verdict("live")).alias("live_spans"),
         _written(with_verdict("example")).alias("example_spans"),
