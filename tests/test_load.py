@@ -233,24 +233,72 @@ def test_failure_after_the_delete_reloads_the_staged_rows(spark, tables, tmp_pat
     assert len(calls) == 2
 
 
-def test_refresh_that_fails_twice_puts_the_old_rows_back(spark, tables, tmp_path, monkeypatch):
+def run_load(name, ctx, path, work):
+    """One of the jobs that write the target namespace."""
+    if name == "roll_back_target":
+        runs = ctx.spark.createDataFrame([(1, "2026-01-12 00:00:00", "x")], "run_id BIGINT, started_at STRING, ended_at STRING")
+        lines = [(i, 1, "bulk", f"{i}", None, i, 500) for i in range(9)]
+        schema = "line_id BIGINT, run_id BIGINT, kind STRING, ext_id STRING, rule INT, accession_key BIGINT, object_key BIGINT"
+        runs = runs.withColumn("started_at", runs["started_at"].cast("timestamp"))
+        return load.roll_back_target(ctx.spark, path, runs, ctx.spark.createDataFrame(lines, schema), ctx.lookups, work)
+    return getattr(load, name)(ctx.spark, path, ctx.tables.id_feed, ctx.lookups, work)
+
+
+@pytest.mark.parametrize("job", ["full_load", "upsert_target_links", "roll_back_target"])
+@pytest.mark.parametrize("before_first_load", [False, True])
+def test_a_write_that_fails_twice_leaves_the_target_as_it_was(spark, tables, tmp_path, monkeypatch, job, before_first_load):
     ctx = LoadContext(spark, tables)
     path = str(tmp_path / "registry")
-    reg.write_registry_table(ctx.registry, path)
+    reg.write_registry_table(ctx.registry.where("namespace_key <> 20" if before_first_load else "true"), path)
     before = snapshot(reg.read_registry_table(spark, path))
-    overwrite, calls = reg.overwrite_namespaces, []
+    append, overwrite, calls = reg.append_rows, reg.overwrite_namespaces, []
 
-    def failing(rows, registry_path):
+    def failing(rows, registry_path, write=overwrite):
+        """The old rows go, part of the new ones comes, then the write stops."""
         calls.append(registry_path)
         if len(calls) < 3:
             shutil.rmtree(f"{registry_path}/namespace_key=20", ignore_errors=True)
+            append(rows.limit(2), registry_path)
             raise OSError("stopped between delete and rename")
-        overwrite(rows, registry_path)
+        write(rows, registry_path)
 
     monkeypatch.setattr(reg, "overwrite_namespaces", failing)
+    monkeypatch.setattr(reg, "append_rows", lambda rows, registry_path: failing(rows, registry_path, append))
     with pytest.raises(reg.RefreshError):
-        load.full_load(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "work"))
+        run_load(job, ctx, path, str(tmp_path / "work"))
+    spark.catalog.refreshByPath(path)
     assert snapshot(reg.read_registry_table(spark, path)) == before
+    assert len(calls) >= 2
+
+
+@pytest.mark.parametrize("feed", [None, ["9", "10"]])
+def test_a_merge_that_fails_once_ends_as_if_it_had_not(spark, tmp_path, monkeypatch, feed):
+    links = [row for row in golden.REGISTRY_LINKS if feed is None or row[0] != 50]
+    tables = str(golden.write_tables(tmp_path, links=links, **({"feed": feed} if feed else {})))
+    ctx = LoadContext(spark, tables)
+    path, other = str(tmp_path / "registry"), str(tmp_path / "other")
+    reg.write_registry_table(ctx.registry, path)
+    reg.write_registry_table(ctx.registry, other)
+    expected = snapshot(load.upsert_target_links(spark, other, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w1")))
+    writes, calls = {n: getattr(reg, n) for n in ("append_rows", "overwrite_namespaces")}, []
+
+    def failing(name):
+        def write(rows, registry_path):
+            calls.append(name)
+            if len(calls) == 1:
+                shutil.rmtree(f"{registry_path}/namespace_key=20")
+                raise OSError("stopped after the delete")
+            writes[name](rows, registry_path)
+
+        return write
+
+    for name in writes:
+        monkeypatch.setattr(reg, name, failing(name))
+    merged = load.upsert_target_links(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w2"))
+    assert snapshot(merged) == expected
+    assert calls == [("overwrite_namespaces" if feed is None else "append_rows"), "overwrite_namespaces"]
+    again = load.upsert_target_links(spark, path, ctx.tables.id_feed, ctx.lookups, str(tmp_path / "w3"))
+    assert snapshot(again) == expected and len(calls) == 2
 
 
 def test_snapshot_refresh_can_be_retried_after_a_stop_before_its_commit(spark, tables, tmp_path, monkeypatch):

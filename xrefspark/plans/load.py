@@ -16,7 +16,6 @@ recomputation can never produce different keys.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,8 +36,6 @@ from xrefspark.sources import text
 from xrefspark.functions.ids import is_valid_feed_id
 from xrefspark.sources.tables import staged_lines
 
-LOG = logging.getLogger(__name__)
-
 
 class FeedEmptyError(RuntimeError):
     """First gate: no valid feed line remains, so nothing is loaded."""
@@ -120,32 +117,14 @@ def reconcile(
 def publish(spark: SparkSession, registry_path: str, outcome: RunOutcome, backup_path: str) -> None:
     """Second gate, then replace the target namespace with the staged rows and verify it.
 
-    The overwrite deletes the old partition before the new one takes its place. If it
-    fails in between, the rows are loaded once more from the staged bulk file. If that
-    fails too, the old rows are put back from their copy at ``backup_path`` and the
-    failure is raised, so the namespace is never left empty.
+    The old rows are copied to ``backup_path`` first, so a write that fails can neither lose
+    them nor leave part of the new ones (see :func:`xrefspark.sources.registry.replace_or_restore`).
     """
     if outcome.n_associations == 0:
         raise NoNewRowsError("no link was accepted; the registry is unchanged")
     target = outcome.keys.target_namespace
     reg.namespace_rows(spark, registry_path, target).write.mode("overwrite").parquet(backup_path)
-    try:
-        reg.overwrite_namespaces(outcome.staged_rows, registry_path)
-        spark.catalog.refreshByPath(registry_path)
-        loaded = reg.namespace_rows(spark, registry_path, target).count()
-        if loaded != outcome.n_associations:
-            raise reg.RefreshError(
-                f"target namespace holds {loaded} rows after the refresh, expected {outcome.n_associations}"
-            )
-    except Exception as first:
-        LOG.warning("the refresh failed (%s); loading the staged rows again", first)
-        spark.catalog.refreshByPath(registry_path)
-        try:
-            resume_refresh(spark, registry_path, outcome.bulk_path, target)
-        except Exception as exc:
-            reg.overwrite_namespaces(reg.read_registry_table(spark, backup_path), registry_path)
-            spark.catalog.refreshByPath(registry_path)
-            raise reg.RefreshError("the refresh failed twice; the old target rows were put back") from exc
+    reg.replace_or_restore(spark, registry_path, target, outcome.staged_rows, backup_path)
 
 
 def full_load(
@@ -253,15 +232,7 @@ def roll_back_target(
     staged = reg.read_registry_table(spark, f"{work_dir}/restored_target")
     present = f"{work_dir}/replaced_target"
     reg.namespace_rows(spark, registry_path, keys.target_namespace).write.parquet(present)
-    try:
-        reg.overwrite_namespaces(staged, registry_path)
-    except Exception as exc:
-        replaced = reg.read_registry_table(spark, present)
-        if not replaced.isEmpty():
-            reg.overwrite_namespaces(replaced, registry_path)
-        raise reg.RefreshError("the roll-back failed; the target rows are as before") from exc
-    finally:
-        spark.catalog.refreshByPath(registry_path)
+    reg.replace_or_restore(spark, registry_path, keys.target_namespace, staged, present)
     return reg.read_registry_table(spark, registry_path)
 
 
@@ -281,51 +252,46 @@ def upsert_target_links(
     rows go. With no accepted link the target namespace is left as it is. When
     no old row goes, only the new rows are written (appended); otherwise the
     target partition is rewritten, as plain Parquet cannot delete rows.
-    Returns the target namespace after the merge.
+
+    The accepted links, the old rows and the new ones are stored first. So a failed write
+    is repeated in the same call with the same keys, and if it fails again, the old rows
+    are put back. Returns the target namespace after the merge.
     """
     keys = resolve_config(spark, lookups, config)
+    target = keys.target_namespace
     registry = reg.read_registry_table(spark, registry_path)
     feed = staged_lines(id_lines.select("line_no", "ext_id"))
     scope = R.scope_xref(registry, keys.source_namespace, keys.object_type)
-    accepted = R.exclude_flagged(R.profile_ids(feed.select("ext_id"), scope))
-    old = registry.where(F.col("namespace_key") == F.lit(keys.target_namespace))
+    R.exclude_flagged(R.profile_ids(feed.select("ext_id"), scope)).write.mode("overwrite").parquet(f"{work_dir}/accepted")
+    accepted = spark.read.schema("ext_id STRING, object_key BIGINT").parquet(f"{work_dir}/accepted")
+    if accepted.isEmpty():
+        return reg.namespace_rows(spark, registry_path, target)
+    reg.namespace_rows(spark, registry_path, target).write.mode("overwrite").parquet(f"{work_dir}/old_target")
+    old = reg.read_registry_table(spark, f"{work_dir}/old_target")
     oldest = (
         old.where(F.col("object_type_key") == F.lit(keys.object_type))
-        .groupBy("acc_id", "object_key")
+        .groupBy(F.col("acc_id").alias("ext_id"), "object_key")
         .agg(F.min("accession_key").alias("accession_key"))
     )
-    kept_keys = accepted.join(
-        oldest.withColumnRenamed("acc_id", "ext_id"), ["ext_id", "object_key"], "inner"
-    ).select("accession_key")
-    added = accepted.join(
-        oldest.withColumnRenamed("acc_id", "ext_id"), ["ext_id", "object_key"], "left_anti"
-    )
-    start = read_next_key(registry)
-    new_rows = K.build_accession_rows(
-        K.assign_keys(added, F.lit(start).cast("bigint")),
-        keys.target_namespace,
+    matched = accepted.join(oldest, ["ext_id", "object_key"], "left")
+    K.build_accession_rows(
+        K.assign_keys(
+            matched.where(F.col("accession_key").isNull()).drop("accession_key"),
+            F.lit(read_next_key(registry)).cast("bigint"),
+        ),
+        target,
         keys.object_type,
         keys.load_user,
         config.load_date,
-    )
-    if accepted.isEmpty():
-        return reg.namespace_rows(spark, registry_path, keys.target_namespace)
-    removed = old.join(kept_keys, "accession_key", "left_anti")
-    if removed.isEmpty():
-        # Nothing goes: only the new rows are written, appended to the partition.
-        new_rows.write.mode("overwrite").parquet(f"{work_dir}/added_target")
-        staged = reg.read_registry_table(spark, f"{work_dir}/added_target")
-        if not staged.isEmpty():
-            reg.append_rows(staged, registry_path)
-            spark.catalog.refreshByPath(registry_path)
-    else:
-        # Plain Parquet cannot delete rows, so the partition is rewritten: kept rows
-        # unchanged (keys and values), new rows added.
-        merged = old.join(kept_keys, "accession_key", "left_semi").unionByName(new_rows)
-        merged.write.mode("overwrite").parquet(f"{work_dir}/merged_target")
-        reg.overwrite_namespaces(reg.read_registry_table(spark, f"{work_dir}/merged_target"), registry_path)
-        spark.catalog.refreshByPath(registry_path)
-    return reg.namespace_rows(spark, registry_path, keys.target_namespace)
+    ).write.mode("overwrite").parquet(f"{work_dir}/added_target")
+    added = reg.read_registry_table(spark, f"{work_dir}/added_target")
+    kept = old.join(matched.select("accession_key"), "accession_key", "left_semi").select(*old.columns)
+    nothing_goes = kept.count() == old.count()
+    if nothing_goes and added.isEmpty():
+        return reg.namespace_rows(spark, registry_path, target)
+    append = (lambda: reg.append_rows(added, registry_path)) if nothing_goes else None
+    reg.replace_or_restore(spark, registry_path, target, kept.unionByName(added), f"{work_dir}/old_target", append)
+    return reg.namespace_rows(spark, registry_path, target)
 
 
 def dry_run(
