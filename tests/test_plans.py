@@ -50,3 +50,32 @@ def test_keys_are_numbered_without_a_global_window(spark, data_root):
     # The only window left runs over the per-partition sizes, built on a checkpoint.
     assert "row_number" not in plan
     assert keyed.count() == keyed.select("accession_key").distinct().count()
+
+
+def test_matching_reads_and_shuffles_each_side_once(spark, data_root):
+    plan = physical(reconciliation.match_ids(spark, str(data_root / "sf0.001")))
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("Exchange") <= 2
+
+
+def test_a_hot_id_is_matched_by_several_tasks(spark):
+    from xrefspark.operators.rules import match_ids
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        lines = spark.range(20_000).selectExpr("id AS line_no", "if(id % 2 = 0, 'Hot', 'x' || id) AS ext_id")
+        links = spark.range(3).selectExpr("id AS accession_key", "if(id < 9, 'hot', 'y') AS acc_id", "id AS object_key")
+        pairs = match_ids(lines.repartition(16), links)
+        assert len(pairs.collect()) == 30_000
+        assert "SortMergeJoin(skew=true)" in physical(pairs)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

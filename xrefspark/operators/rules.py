@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from xrefspark.config import RULE_MESSAGES
 from xrefspark.functions.ids import fold
-from xrefspark.operators.skew import salted_join, split_join
+from xrefspark.operators.skew import split_join
 
 
 def scope_xref(registry: DataFrame, namespace_key: int, object_type_key: int) -> DataFrame:
@@ -120,16 +120,15 @@ def match_ids(feed: DataFrame, scope: DataFrame) -> DataFrame:
     """Every (feed row, scope row) pair that matches ignoring case.
 
     A spelling on f rows matching x scope rows gives f * x pairs; this is the
-    one operator whose output is a product, so it joins rows. The pairs of a folded
-    ID with very many of them are produced by several tasks (see :func:`salted_join`).
+    one operator whose output is a product, so it joins rows. Each side is read and
+    shuffled once. Where an ID has very many rows, adaptive execution splits its partition on
+    either side, so its pairs are produced by several tasks.
     """
     left = feed.select("line_no", "ext_id", fold("ext_id").alias("folded"))
     right = scope.where(F.col("acc_id").isNotNull()).select(
         fold("acc_id").alias("folded"), "accession_key", "object_key"
     )
-    return salted_join(left, right, "folded", "line_no", "accession_key").select(
-        "line_no", "ext_id", "accession_key", "object_key"
-    )
+    return left.join(right, "folded").select("line_no", "ext_id", "accession_key", "object_key")
 
 
 def unmatched_rows(feed: DataFrame, profile: DataFrame) -> DataFrame:

@@ -130,13 +130,13 @@ def unmatched_catalog_genes(spark: SparkSession, tables_dir: str, config: LoadCo
 def unmatched_elsewhere(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
     """Unmatched feed spellings found, ignoring case, in other namespaces or object types."""
     ctx = LoadContext(spark, tables_dir, config)
-    return R.unmatched_elsewhere(ctx.profile, ctx.registry)
+    return R.unmatched_elsewhere(ctx.stored_profile, ctx.registry)
 
 
 def discrepancies_by_prefix(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
     """Report entries and distinct spellings per rule and ID prefix (the text before the trailing digits)."""
     ctx = LoadContext(spark, tables_dir, config)
-    rows = R.discrepancies(ctx.feed.select("ext_id"), ctx.profile)
+    rows = R.discrepancies(ctx.feed.select("ext_id"), ctx.stored_profile)
     return rows.groupBy("rule", split_prefix("ext_id").alias("prefix")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("ext_id").alias("n_ids")
     )

@@ -56,9 +56,14 @@ class LoadContext:
 
     @cached_property
     def profile(self) -> DataFrame:
-        """The per-spelling profile, stored once however many rules read it."""
+        """The per-spelling profile, for jobs that read it once."""
+        return R.profile_ids(self.feed, self.scope)
+
+    @cached_property
+    def stored_profile(self) -> DataFrame:
+        """The same, stored once however many rules read it."""
         checkpoint_root(self.spark)
-        return R.profile_ids(self.feed, self.scope).checkpoint()
+        return self.profile.checkpoint()
 
 
 # Reference SQL (DuckDB or Spark SQL over the input tables registered as views

@@ -37,7 +37,7 @@ def match_ids(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT
 def unmatched_ids(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rule 1: feed rows matching no scope link, one row per occurrence."""
     ctx = LoadContext(spark, tables_dir, config)
-    return R.unmatched_rows(ctx.feed.select("line_no", "ext_id"), ctx.profile).select("line_no", "ext_id")
+    return R.unmatched_rows(ctx.feed.select("line_no", "ext_id"), ctx.stored_profile).select("line_no", "ext_id")
 
 
 def multi_match_ids(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -58,7 +58,7 @@ def shared_object_ids(spark: SparkSession, tables_dir: str, config: LoadConfig =
 def discrepancies(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
     """All report entries of the three rules with rule number and message."""
     ctx = LoadContext(spark, tables_dir, config)
-    return R.discrepancies(ctx.feed.select("ext_id"), ctx.profile)
+    return R.discrepancies(ctx.feed.select("ext_id"), ctx.stored_profile)
 
 
 def discrepancy_causes(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
