@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from xrefspark.llm.documents import read_table
@@ -90,8 +90,27 @@ def stretches(text: str, min_words: int = MIN_WORDS) -> tuple[list[int], *tuple[
     return digests, characters[starts[i]], characters[ends[j]], before[i].astype(np.int32), until[j]
 
 
+def _pair(high: Column | str, low: Column | str) -> Column:
+    """Two numbers from 0 to 2**31 - 1 in one."""
+    high, low = (F.col(c) if isinstance(c, str) else c for c in (high, low))
+    return F.shiftleft(high.cast("bigint"), 32).bitwiseOR(low.cast("bigint"))
+
+
+def _high(pair: str) -> Column:
+    return F.shiftright(pair, 32)
+
+
+def _low(pair: str) -> Column:
+    return F.col(pair).bitwiseAND(0xFFFFFFFF)
+
+
 def all_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per stretch: (doc_id, row, place, digest, start, stop, first_word, last_word)."""
+    """One row per stretch, as narrow as can be, since they are many and get shuffled.
+
+    These are ``doc_id``, ``digest`` and pairs of numbers: the place among the text's
+    stretches and the first character; the length and the words before; a mark of the
+    row, which tells rows of one ID apart, and the words in it.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -111,15 +130,15 @@ def all_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .mapInArrow(rows, STRETCHES)
         .withColumn("row", F.monotonically_increasing_id())
     )
-    return cut.select("*", F.posexplode("digests").alias("place", "digest")).select(
+    stretch = cut.select("*", F.posexplode("digests").alias("place", "digest")).withColumns(
+        {c: F.get(f"{c}s", "place") for c in ("start", "stop", "first_word", "last_word")}
+    )
+    return stretch.select(
         "doc_id",
-        "row",
-        "place",
         "digest",
-        F.get("starts", "place").alias("start"),
-        F.get("stops", "place").alias("stop"),
-        F.get("first_words", "place").alias("first_word"),
-        F.get("last_words", "place").alias("last_word"),
+        _pair("place", "start").alias("place_start"),
+        _pair(F.col("stop") - F.col("start"), "first_word").alias("length_word"),
+        _pair(F.hash("row").bitwiseAND(0x7FFFFFFF), F.col("last_word") - F.col("first_word")).alias("copy_words"),
     )
 
 
@@ -139,16 +158,24 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .drop("last")
         .checkpoint()
     )
-    of_holder = Window.partitionBy("row", "first_doc_id").orderBy("place")
+    of_holder = Window.partitionBy("doc_id", "copy", "first_doc_id").orderBy("place")
+    found = cut.join(shared, "digest").select(
+        "doc_id",
+        "first_doc_id",
+        _high("copy_words").alias("copy"),
+        _high("place_start").alias("place"),
+        _low("place_start").alias("start"),
+        (_low("place_start") + _high("length_word")).alias("stop"),
+        _low("length_word").alias("first_word"),
+        (_low("length_word") + _low("copy_words")).alias("last_word"),
+    )
     return (
-        cut.join(shared, "digest")
-        .withColumn("run", F.col("place") - F.row_number().over(of_holder))
-        .groupBy("row", "first_doc_id", "run")
+        found.withColumn("run", F.col("place") - F.row_number().over(of_holder))
+        .groupBy("doc_id", "copy", "first_doc_id", "run")
         .agg(
-            F.first("doc_id").alias("doc_id"),
-            F.min("start").alias("start"),
-            F.max("stop").alias("stop"),
-            (F.max("last_word") - F.min("first_word")).cast("bigint").alias("n_words"),
+            F.min("start").cast("int").alias("start"),
+            F.max("stop").cast("int").alias("stop"),
+            (F.max("last_word") - F.min("first_word")).alias("n_words"),
         )
         .select("doc_id", "start", "stop", "n_words", "first_doc_id")
     )

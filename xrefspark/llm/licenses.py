@@ -167,9 +167,13 @@ def _automaton():
     return found
 
 
-def _expression_at(text: str, word: int) -> list[str]:
-    """Postfix order of the expression after the tag whose first word has this number."""
-    end = next(islice(_RAW_WORD.finditer(text), word + 2, None)).end()
+def _end_of_word(text: str, n: int, at: int) -> int:
+    """Where the n-th word after a position ends, from 0."""
+    return next(islice(_RAW_WORD.finditer(text, at), n, None)).end()
+
+
+def _expression_at(text: str, end: int) -> list[str]:
+    """Postfix order of the expression after a tag that ends here."""
     # Read one by one up to the end of the expression or its line, however long the line is.
     tokens = takewhile(lambda t: t != "\n", (m.group() for m in _EXPRESSION.finditer(text, end)))
     first = next(tokens, None)
@@ -184,6 +188,7 @@ def scan_text(text: str | None) -> tuple:
     joined = f" {b' '.join(words).decode()} "
     starts, base_labels, labels, scores, expressions = [], set(), set(), [], []
     at = number = 0
+    tag_words = tag_end = 0  # words up to the end of the last tag, and where it ends
     for end, (length, named) in _automaton().iter(joined):
         start = end - length
         # Matches come by their end, so a start may lie before the last one.
@@ -197,7 +202,9 @@ def scan_text(text: str | None) -> tuple:
                 labels.add(label)
                 scores.append(freedom(label) or 0.0)
             else:
-                order = _expression_at(text, number)
+                tag_end = _end_of_word(text, number + TAG.count(" ") - tag_words, tag_end)
+                tag_words = number + TAG.count(" ") + 1
+                order = _expression_at(text, tag_end)
                 score, stated = evaluate(order)
                 if stated:
                     scores.append(score)

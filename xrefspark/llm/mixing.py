@@ -12,7 +12,8 @@ each, and the sums per range are combined before the shuffle.
 
 Defined results: a NULL text has no words and is never taken; documents without a
 source form a source of their own, listed last; identical rows share a draw and divide
-equally what the cut leaves them; an empty table gives an empty result.
+equally what the cut leaves them; an empty table gives an empty result; texts of any
+length are counted whole; further columns stay as they are.
 """
 
 from __future__ import annotations
@@ -80,9 +81,11 @@ def plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     sources = targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs")), weights
     )
+    # The target in whole words first: what is left after the epochs is then less than one epoch.
+    words = F.round("target").cast("bigint")
     sources = (
-        sources.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-        .withColumn("budget", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("bigint"))
+        sources.withColumn("budget", F.coalesce(F.try_mod(words, "source_size"), F.lit(0)))
+        .withColumn("epochs", F.coalesce(F.round(F.try_divide(words - F.col("budget"), "source_size")), F.lit(0)).cast("bigint"))
         .withColumn("n_ranges", F.ceil(F.col("n_docs") / RANGE_ROWS))
         .checkpoint()
     )

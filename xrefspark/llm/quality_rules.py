@@ -6,9 +6,10 @@ become one Spark projection of built-in functions, so a pass over the documents
 each text once, needs no shuffle and runs no user function.
 
 Defined results: a NULL or empty text has zero for every count and is rejected for its
-length; a ratio with a zero denominator counts as zero. Every row is judged by itself,
+length; a ratio with a zero denominator counts as zero; stop words are only asked for in
+languages that have a list, so not where the language is NULL. Every row is judged by itself,
 so repeated rows get equal results, and an empty table gives an empty result. Columns
-of the input other than ``doc_id`` and ``text`` are ignored.
+of the input other than ``doc_id``, ``lang`` and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from xrefspark.llm.documents import WORD, let, read_table, whole_text
 
 WINDOW = 8
 
-#: Frequent short words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to in a is that it for on was be with as by this are "
-    "de la le et les des un une du que en est qui dans pour "
-    "der die und das den von zu mit ist ein eine "
-    "el los las y por con del se no"
-).split()
+#: Frequent short words by language.
+STOP_WORDS = {
+    "en": "the of and to in a is that it for on was be with as by this are",
+    "fr": "de la le et les des un une du que en est qui dans pour",
+    "de": "der die und das den von zu mit ist ein eine",
+    "es": "el los las y por con del se no",
+}
 
 
 class Rule(NamedTuple):
@@ -99,9 +100,10 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """The counts of every text: one row per row of ``docs``."""
+    """The counts of every text: one row per row of ``docs``. A count that doesn't apply is NULL."""
     text = whole_text()
-    stop_words = F.array(*[F.lit(w) for w in STOP_WORDS])
+    # Texts mix languages, so the words of any list count.
+    stop_words = F.array(*[F.lit(w) for w in sorted({w for words in STOP_WORDS.values() for w in words.split()})])
 
     def counts(words: Column, lines: Column) -> Column:
         return F.struct(
@@ -110,7 +112,10 @@ def measure(docs: DataFrame) -> DataFrame:
             (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
             F.size(lines).alias("n_lines"),
             _repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: F.array_contains(stop_words, w))).alias("n_stop_words"),
+            F.when(
+                F.lower("lang").isin(*STOP_WORDS),
+                F.size(F.filter(words, lambda w: F.array_contains(stop_words, F.lower(w)))),
+            ).alias("n_stop_words"),
         )
 
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
@@ -128,7 +133,7 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     def broken(rule: Rule) -> Column:
         ratio = F.coalesce(F.try_divide(F.col(rule.numerator), F.col(rule.denominator)), F.lit(0.0))
-        return F.when((ratio < rule.low) | (ratio > rule.high), F.lit(rule.name))
+        return F.when(F.col(rule.numerator).isNotNull() & ((ratio < rule.low) | (ratio > rule.high)), F.lit(rule.name))
 
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT

@@ -5,13 +5,14 @@ of candidate. A credential pasted from a manual occurs with many owners, a leake
 its owner alone. So the hashes of all candidates are aggregated over the corpus by
 distinct repositories and owners, and each candidate is judged:
 
-* ``example``: held by several owners, a widely copied sample;
-* ``dull``: held by few owners, but made of too few different characters to be live;
-* ``live``: held by few owners and looking like a real credential.
+* ``example``: held by several owners and in still more repositories, a widely copied sample;
+* ``dull``: held by few, but made of too few different characters to be live;
+* ``live``: held by few and looking like a real credential.
 
 Defined results: NULL and empty texts hold no candidate; a NULL owner or repository
 counts as one owner or repository of its own; repeated rows are each reported and count
-once as holders; an empty table gives an empty result; further columns are ignored.
+once as holders; texts of any length are searched whole; an empty table gives an empty
+result; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -61,19 +62,23 @@ KINDS = (
         14,
     ),
     Kind("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*\.[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){0,2}", 0, 20, "eyJ"),
-    # A block that breaks off ends with its last line of key material.
+    # A block that breaks off ends with its last line of key material. Its possessive repeats
+    # need no stack, however long the block is.
     Kind(
         "private_key",
-        r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
-        r"(?:[\s\S]*?-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----|(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{16,})*)",
+        r"-----BEGIN (?:[A-Z0-9]{1,20} ){0,4}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:[\s\S]*?-----END (?:[A-Z0-9]{1,20} ){0,4}PRIVATE KEY(?: BLOCK)?-----"
+        r"|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)*+)",
         0,
         27,
         "PRIVATE KEY",
     ),
 )
 
-#: Owners from which on a string counts as a widely copied example.
+#: Owners and repositories from which on a string counts as a widely copied example. A team
+#: of three that shares a key in one repository each is none yet.
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 4
 #: Different characters a live credential has at least.
 LIVE_CHARACTERS = 6
 REPLACEMENT = "[removed]"
@@ -132,7 +137,7 @@ def ownership(held: DataFrame) -> DataFrame:
         )
         .withColumn(
             "verdict",
-            F.when((F.col("n_owners") >= EXAMPLE_OWNERS) & (F.col("n_repositories") >= EXAMPLE_OWNERS), "example")
+            F.when((F.col("n_owners") >= EXAMPLE_OWNERS) & (F.col("n_repositories") >= EXAMPLE_REPOSITORIES), "example")
             .when(F.col("characters") < LIVE_CHARACTERS, "dull")
             .otherwise("live"),
         )
@@ -140,7 +145,7 @@ def ownership(held: DataFrame) -> DataFrame:
 
 
 def judge_spans(found: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: its spans with the verdict of each, as ``judged``.
+    """Per ``key``: its spans with the verdict and the holders of each, as ``judged``.
 
     ``found`` has ``key``, ``spans``, ``owner`` and ``repository``. The join on the
     credential's hash is a plain one, whose hot values adaptive execution splits.
@@ -154,11 +159,15 @@ def judge_spans(found: DataFrame, key: str) -> DataFrame:
         F.size(F.array_distinct(F.split("span.value", ""))).alias("characters"),
     )
     # Stored, so that the join has a shuffle of its own on both sides and can split hot hashes.
-    verdicts = ownership(held).select("hash", "verdict").checkpoint()
+    verdicts = ownership(held).select("hash", "verdict", "n_owners", "n_repositories").checkpoint()
     return (
         held.join(verdicts, "hash")
         .groupBy(key)
-        .agg(F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.stop", "verdict"))).alias("judged"))
+        .agg(
+            F.array_sort(
+                F.collect_list(F.struct("span.start", "span.kind", "span.stop", "verdict", "n_owners", "n_repositories"))
+            ).alias("judged")
+        )
     )
 
 
@@ -199,6 +208,11 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     def with_verdict(name: str) -> Column:
         return F.filter(F.coalesce("judged", F.array()), lambda s: s["verdict"] == name)
 
+    # In the order of the spans: "owners/repositories".
+    holders = F.array_join(
+        F.transform("judged", lambda s: F.concat_ws("/", s["n_owners"].cast("string"), s["n_repositories"].cast("string"))),
+        ",",
+    )
     written = _written(F.col("spans"))
     return with_verdicts.select(
         "doc_id",
@@ -207,6 +221,7 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         written.alias("spans"),
         _written(with_verdict("live")).alias("live_spans"),
         _written(with_verdict("example")).alias("example_spans"),
+        holders.alias("holders"),
     )
 
 
