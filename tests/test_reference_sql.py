@@ -28,6 +28,8 @@ CASES = [
     (checks.select_feed, checks.SELECT_FEED_SQL),
     (checks.unmatched_elsewhere, checks.UNMATCHED_ELSEWHERE_SQL),
     (checks.discrepancies_by_prefix, checks.DISCREPANCIES_BY_PREFIX_SQL),
+    (checks.near_miss_ids, checks.NEAR_MISS_IDS_SQL),
+    (checks.id_translation_table, checks.ID_TRANSLATION_TABLE_SQL),
     (reconciliation.id_profile, reconciliation.ID_PROFILE_SQL),
     (reconciliation.scope_xref, reconciliation.SCOPE_XREF_SQL),
     (reconciliation.match_ids, reconciliation.MATCH_IDS_SQL),

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from xrefspark.config import DEFAULT_CONFIG, SEARCH_CONFIG, LoadConfig
 from xrefspark.functions.ids import fold, split_prefix
 from xrefspark.operators import approx as A
+from xrefspark.operators import curation as CU
 from xrefspark.operators import feed_checks as FC
 from xrefspark.operators import graph as G
 from xrefspark.operators import registry_checks as RC
 from xrefspark.operators import rules as R
 from xrefspark.plans.context import FEED_SQL, SCOPE_SQL, LoadContext, with_profile
 from xrefspark.plans.reconciliation import DISCREPANCIES_SQL, SPLIT_ACCESSION_SQL
-from xrefspark.session import run_folder
+from xrefspark.session import checkpoint_root, run_folder
 from xrefspark.sources import xml as X
 from xrefspark.sources.tables import Tables
 
@@ -147,6 +148,25 @@ def extract_xml_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_xml_ids(Tables(spark, tables_dir).search_response)
 
 
+def missing_result_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts of search results that no saved response covers, to be fetched again."""
+    return X.missing_ranges(X.result_pages(Tables(spark, tables_dir).search_response))
+
+
+def near_miss_ids(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For unmatched feed IDs, the registry IDs one typing error away."""
+    ctx = LoadContext(spark, tables_dir, config)
+    return CU.near_misses(ctx.profile.where(F.col("x") == 0), ctx.scope, ctx.tables.gene_catalog)
+
+
+def id_translation_table(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+    """IDs of all other namespaces for each unambiguous source ID, through their common object."""
+    ctx = LoadContext(spark, tables_dir, config)
+    checkpoint_root(spark)
+    keys = ctx.keys("source namespace", "object type")
+    return CU.translations(ctx.scope, ctx.registry, ctx.tables.logical_db, keys.source_namespace, keys.object_type)
+
+
 def validate_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write saved responses that cannot yield IDs aside, with the first problem of each; return them."""
     out = out_dir or run_folder(spark, "bad_responses")
@@ -388,3 +408,34 @@ SELECT rule, left(ext_id, length(ext_id) - length(regexp_extract(ext_id, '([0-9]
        count(*) AS n_rows, count(DISTINCT ext_id) AS n_ids
 FROM d GROUP BY 1, 2
 """
+
+# Per unmatched spelling, the lower-cased scope IDs at an edit distance of 1.
+NEAR_MISS_IDS_SQL = with_profile(
+    """
+SELECT ext_id, near_id, n_objects,
+       near_id IN (SELECT lower(ext_id) FROM gene_catalog) AS in_catalog
+FROM (SELECT ext_id, lower(ext_id) AS text FROM profile WHERE x = 0)
+JOIN (SELECT lower(acc_id) AS near_id, count(DISTINCT object_key) AS n_objects
+      FROM scope WHERE acc_id IS NOT NULL GROUP BY lower(acc_id))
+  ON abs(length(text) - length(near_id)) <= 1 AND levenshtein(text, near_id) = 1
+"""
+)
+
+# Scope rows that share neither ID nor object with another one, with the IDs of their object elsewhere.
+ID_TRANSLATION_TABLE_SQL = f"""
+WITH scope AS ({SCOPE_SQL}), clear AS (
+  SELECT acc_id AS source_id, object_key FROM scope
+  WHERE acc_id IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY lower(acc_id)) = 1
+), alone AS (SELECT object_key FROM scope GROUP BY object_key HAVING count(*) = 1),
+found AS (
+  SELECT DISTINCT source_id, object_key, namespace_key, acc_id AS other_id
+  FROM clear JOIN alone USING (object_key) JOIN accession USING (object_key)
+  WHERE acc_id IS NOT NULL
+    AND namespace_key <> (SELECT namespace_key FROM logical_db WHERE name = 'Entrez Gene')
+    AND object_type_key = (SELECT object_type_key FROM object_type WHERE name = 'Marker')
+)
+SELECT source_id, object_key, namespace_key, name AS namespace, other_id,
+       count(*) OVER (PARTITION BY source_id, namespace_key) AS n_ids
+FROM found LEFT JOIN logical_db USING (namespace_key)
+"""

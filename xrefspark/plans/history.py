@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from xrefspark.config import DEFAULT_CONFIG, LoadConfig
 from xrefspark.functions.ids import is_valid_feed_id
 from xrefspark.operators import rules as R
+from xrefspark.operators.ranges import latest_before
 from xrefspark.plans.context import FEED_SQL, SCOPE_SQL, LoadContext
 from xrefspark.sources.tables import Tables
 
-#: Neighbouring keys that one task compares.
-KEYS_PER_RANGE = 1_000_000
-
 
 def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per load run: its lines by kind and the keys of its new registry rows."""
@@ -48,25 +46,6 @@ def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _latest_before(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the largest ``value`` among all rows with a smaller ``key``.
-
-    Keys are compared within ranges of KEYS_PER_RANGE; what the ranges before hold comes
-    from a table with one row per range.
-    """
-    ranged = rows.withColumn("range", F.floor(F.col("key") / KEYS_PER_RANGE))
-    ranges = ranged.groupBy("range").agg(F.max(value).alias("most"))
-    ranges = ranges.select(
-        "range", F.max("most").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)).alias("carried")
-    )
-    inside = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.join(ranges, "range")
-        .withColumn(name, F.coalesce(F.max(value).over(inside), F.col("carried")))
-        .drop("range", "carried")
-    )
-
-
 def key_gap_audit(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
     """Unbroken ranges of registry keys that were never used, or used more than once.
 
@@ -84,15 +63,15 @@ def key_gap_audit(spark: SparkSession, tables_dir: str, config: LoadConfig = DEF
         .groupBy(F.col("accession_key").alias("key"))
         .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("namespace_key")).alias("namespaces"))
     )
-    unused = _latest_before(keys.select("key"), "key", "last").where(F.col("key") > F.col("last") + 1)
+    unused = latest_before(keys.select("key"), "key", "last").where(F.col("key") > F.col("last") + 1)
     zero = F.lit(0).cast("bigint")
     columns = ["first_key", "last_key", "status", "n_keys", "n_uses", "n_namespaces"]
     unused = unused.select(F.col("last") + 1, F.col("key") - 1, F.lit("unused"), F.col("key") - F.col("last") - 1, zero, zero)
 
-    reused = _latest_before(keys.where(F.col("n") > 1), "key", "last")
+    reused = latest_before(keys.where(F.col("n") > 1), "key", "last")
     reused = reused.withColumn("start", F.when(F.col("last").isNull() | (F.col("key") > F.col("last") + 1), F.col("key")))
     reused = (
-        _latest_before(reused, "start", "started")
+        latest_before(reused, "start", "started")
         .groupBy(F.coalesce("start", "started").alias("first_key"))
         .agg(
             F.max("key").alias("last_key"),

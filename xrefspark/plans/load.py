@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xrefspark.config import DEFAULT_CONFIG, LoadConfig
 from xrefspark.operators import keys as K
 from xrefspark.operators import rules as R
+from xrefspark.operators.differences import differing_rows
 from xrefspark.operators.feed_checks import validate_feed
 from xrefspark.operators.lookups import ResolvedKeys, resolve_config
 from xrefspark.operators.numbering import number_rows
@@ -294,6 +295,23 @@ def upsert_target_links(
     return reg.namespace_rows(spark, registry_path, target)
 
 
+def sync_registry_copy(spark: SparkSession, current: DataFrame, copy_path: str, work_dir: str) -> DataFrame:
+    """Give the registry table at ``copy_path`` the rows of ``current``; returns what differed.
+
+    Only namespaces with a difference are written. The differences are stored first, and
+    a run that fails can be repeated, since ``current`` isn't touched.
+    """
+    differing_rows(current, reg.read_registry_table(spark, copy_path)).write.parquet(f"{work_dir}/differences")
+    found = spark.read.parquet(f"{work_dir}/differences")
+    affected = found.select(F.explode("namespaces").alias("namespace_key")).distinct()
+    rows = current.join(affected, "namespace_key", "left_semi").select(*current.columns)
+    reg.overwrite_namespaces(rows, copy_path)
+    for gone in affected.join(rows, "namespace_key", "left_anti").collect():
+        reg.empty_namespace(spark, copy_path, gone["namespace_key"])
+    spark.catalog.refreshByPath(copy_path)
+    return found.drop("namespaces")
+
+
 def dry_run(
     spark: SparkSession,
     id_lines: DataFrame,
