@@ -1,8 +1,10 @@
 """The refresh: gates, lookups, reruns and untouched namespaces."""
 
 import shutil
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 import golden
 from xrefspark.operators.lookups import NameResolutionError
@@ -317,3 +319,25 @@ def test_snapshot_refresh_can_be_retried_after_a_stop_before_its_commit(spark, t
     monkeypatch.setattr(snapshots, "_commit_manifest", commit)
     snapshots.replace_namespace_snapshot(spark, root, rows, 20)
     assert snapshots.read_snapshot(spark, root).where("namespace_key = 20").count() == 1
+
+
+def test_snapshots_tell_when_a_link_was_in_force(spark, tables, tmp_path):
+    root = str(tmp_path / "snapshots")
+    registry = LoadContext(spark, tables).registry
+    snapshots.create_snapshot(registry, root)
+    target = registry.where("namespace_key = 20")
+    links = sorted(tuple(r) for r in target.select("acc_id", "object_key").distinct().collect())
+    assert len(links) >= 2
+    kept = links[0]
+    days = [datetime(2026, 1, day, tzinfo=timezone.utc) for day in (5, 12, 19)]
+    first = target.where((F.col("acc_id") == kept[0]) & (F.col("object_key") == kept[1]))
+    for run, (rows, day) in enumerate(zip((first, target, first), days), 1):
+        snapshots.replace_namespace_snapshot(spark, root, rows, 20, run, day)
+    history = {(r["version"], r["namespace_key"]): r for r in snapshots.version_history(spark, root).collect()}
+    assert [history[v, 20]["run_id"] for v in range(1, 5)] == [None, 1, 2, 3]
+    assert [history[v, 20]["n_rows"] for v in range(1, 5)] == [target.count(), first.count()] * 2
+    assert len({history[v, 10]["part_folder"] for v in range(1, 5)}) == 1
+    held = sorted(tuple(r)[:2] + tuple(r)[3:5] for r in snapshots.link_history(spark, root, 20).collect())
+    assert held == sorted([(*kept, 1, 4)] + [(*link, v, v) for link in links[1:] for v in (1, 3)])
+    seen = {r["first_version"]: (r["valid_from"], r["valid_to"]) for r in snapshots.link_history(spark, root, 20).where("last_version = 3").collect()}
+    assert [t.day for t in seen[3]] == [12, 19]
