@@ -70,33 +70,41 @@ def _least_labels(labelled_edges: DataFrame, key: str) -> DataFrame:
     return labelled_edges.groupBy(key).agg(F.min("label").alias("label"), F.max(parts).alias(parts))
 
 
-def _with_labels(edges: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Every edge with the label of its ``key``."""
+def with_values(edges: DataFrame, rows: DataFrame, key: str, *values: str) -> DataFrame:
+    """The edges of each ``key`` in ``rows``, which has it once, with the ``values`` of its row.
+
+    ``rows`` also says in how many parts the key's edges are, as ``<key>_parts``.
+    """
     part = F.explode(F.sequence(F.lit(0), F.col(f"{key}_parts") - 1))
-    return edges.join(labels.select(key, "label", part.alias(f"{key}_part")), [key, f"{key}_part"])
+    return edges.join(rows.select(key, *values, part.alias(f"{key}_part")), [key, f"{key}_part"])
+
+
+def edges_in_parts(edges: DataFrame) -> DataFrame:
+    """Distinct edges, those of every node and of every object numbered into parts of bounded size."""
+    edges = edges.select("node", "object_key").distinct().checkpoint()
+    return _in_parts(_in_parts(edges, "node", "object_key"), "object_key", "node").checkpoint()
 
 
 def node_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(node, label) and (object_key, label) for every node and object with an edge."""
     checkpoint_root(edges.sparkSession)
-    edges = edges.select("node", "object_key").distinct().checkpoint()
-    edges = _in_parts(_in_parts(edges, "node", "object_key"), "object_key", "node").checkpoint()
+    edges = edges_in_parts(edges)
     nodes = _least_labels(edges.withColumn("label", F.col("object_key")), "node").checkpoint()
     total = _label_sum(nodes)
     rounds = 0
     while True:
-        objects = _least_labels(_with_labels(edges, nodes, "node"), "object_key")
+        objects = _least_labels(with_values(edges, nodes, "node", "label"), "object_key")
         # Shallow graphs settle in a couple of plain rounds; jumping starts only
         # when they have not, which is when chains are long.
         if rounds >= JUMP_AFTER_ROUNDS:
             objects = _jump(objects)
         rounds += 1
-        nodes = _least_labels(_with_labels(edges, objects, "object_key"), "node").checkpoint()
+        nodes = _least_labels(with_values(edges, objects, "object_key", "label"), "node").checkpoint()
         new_total = _label_sum(nodes)
         if new_total == total:
             break
         total = new_total
-    objects = _least_labels(_with_labels(edges, nodes, "node"), "object_key")
+    objects = _least_labels(with_values(edges, nodes, "node", "label"), "object_key")
     return nodes.select("node", "label"), objects.select("object_key", "label")
 
 

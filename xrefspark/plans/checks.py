@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xrefspark.config import DEFAULT_CONFIG, SEARCH_CONFIG, LoadConfig
 from xrefspark.functions.ids import fold, split_prefix
 from xrefspark.operators import approx as A
+from xrefspark.operators import clusters as CL
 from xrefspark.operators import curation as CU
 from xrefspark.operators import feed_checks as FC
 from xrefspark.operators import graph as G
@@ -213,6 +214,11 @@ def feed_ambiguity_clusters(spark: SparkSession, tables_dir: str, config: LoadCo
     )
 
 
+def separating_links(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Links that alone hold an ambiguous cluster together: the likeliest errors."""
+    return CL.separating_links(LoadContext(spark, tables_dir, config).scope)
+
+
 def registry_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Across all namespaces, groups of two or more objects tied by shared IDs."""
     registry = Tables(spark, tables_dir).registry

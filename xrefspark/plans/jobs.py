@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xrefspark.config import DEFAULT_CONFIG, SEARCH_CONFIG, LoadConfig
+from xrefspark.operators import clusters as CL
 from xrefspark.operators import feed_checks as FC
 from xrefspark.operators import rules as R
 from xrefspark.operators.keys import split_accession
@@ -135,6 +136,21 @@ def clean_registry(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return read_registry_table(spark, f"{out}/registry")
 
 
+def propose_cleanup(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, config: LoadConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Write the fewest scope rows to remove so that IDs and objects are linked one to one.
+
+    Returns (component, n_rows, n_removed) of each cluster that loses rows. The registry stays as it is.
+    """
+    out = out_dir or run_folder(spark, "surplus_links")
+    judged = CL.surplus_links(LoadContext(spark, tables_dir, config).scope).checkpoint()
+    judged.where("surplus").drop("surplus").write.mode("overwrite").parquet(out)
+    return judged.groupBy("component").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("surplus")).alias("n_removed")
+    )
+
+
 def stage_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the raw ID list: quarantine invalid lines, stop when none is valid."""
     work = out_dir or run_folder(spark, "stage")
