@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from xrefspark.operators import ranges
-from xrefspark.operators.curation import near_misses
+from xrefspark.operators.curation import correctable_links, near_misses
 from xrefspark.plans import checks, load
 from xrefspark.plans.context import LoadContext
 from xrefspark.sources import registry as reg
@@ -49,6 +49,29 @@ def test_near_misses_match_comparing_all_pairs(spark):
     assert sorted(tuple(r) for r in got.collect()) == expected
 
 
+def test_correctable_links_are_the_clear_typing_errors(spark):
+    # Made-up IDs. Each case has letters of its own, so that only its IDs are close.
+    scope = [
+        (1, "Aaaax", 10),  # the only error near aaaa1
+        (2, "bbbbx", 20),  # the catalog knows it
+        (3, "ccccx", 30),  # the feed has it
+        (4, "ddddx", 40), (5, "ddddy", 41),  # either may be meant
+        (6, "eeeex", 50),  # two feed IDs are near
+        (7, "ffffx", 60), (8, "other", 60),  # its object has another link
+        (9, "ggggx", 70), (10, "GGGGX", 71),  # on two rows
+        (11, "hhhhx", 80),  # the feed lists hhhh1 twice
+        (12, "iiiix", 90), (13, "iiiiy", 91),  # the catalog knows iiiiy, so iiiix is meant
+        (14, None, 100),
+    ]
+    feed = [(f"{c * 4}1", 1 + (c == "h"), 0) for c in "abcdefghi"] + [("eeee2", 1, 0), ("ccccX", 1, 1)]
+    got = correctable_links(
+        spark.createDataFrame(feed, "ext_id string, f bigint, x bigint"),
+        spark.createDataFrame(scope, "accession_key bigint, acc_id string, object_key bigint"),
+        spark.createDataFrame([("bbbbx",), ("IIIIy",)], "ext_id string"),
+    )
+    assert sorted(tuple(r) for r in got.collect()) == [("aaaa1", 1, "Aaaax", 10), ("iiii1", 12, "iiiix", 90)]
+
+
 def missing(pages):
     """Positions that no page covers, found one by one."""
     covered, sizes = defaultdict(set), defaultdict(int)

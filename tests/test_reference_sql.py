@@ -29,6 +29,7 @@ CASES = [
     (checks.unmatched_elsewhere, checks.UNMATCHED_ELSEWHERE_SQL),
     (checks.discrepancies_by_prefix, checks.DISCREPANCIES_BY_PREFIX_SQL),
     (checks.near_miss_ids, checks.NEAR_MISS_IDS_SQL),
+    (checks.near_miss_links, checks.NEAR_MISS_LINKS_SQL),
     (checks.id_translation_table, checks.ID_TRANSLATION_TABLE_SQL),
     (reconciliation.id_profile, reconciliation.ID_PROFILE_SQL),
     (reconciliation.scope_xref, reconciliation.SCOPE_XREF_SQL),

@@ -53,20 +53,55 @@ def near_misses(unmatched: DataFrame, scope: DataFrame, catalog: DataFrame) -> D
     )
 
 
-def translations(scope: DataFrame, registry: DataFrame, namespaces: DataFrame, source_key: int, type_key: int) -> DataFrame:
-    """IDs of other namespaces for each unambiguous scope ID, through their common object.
-
-    An ID is unambiguous if it is on one scope row, ignoring case, and its object is on no other.
-    """
+def unambiguous_links(scope: DataFrame) -> DataFrame:
+    """Scope rows whose ID, ignoring case (``folded``), and object are on no other scope row."""
     alone = F.count(F.lit(1)) == 1
-    per_object = scope.groupBy("object_key").agg(F.min("acc_id").alias("source_id"), alone.alias("alone")).where("alone")
+    per_object = (
+        scope.groupBy("object_key")
+        .agg(F.min("accession_key").alias("accession_key"), F.min("acc_id").alias("acc_id"), alone.alias("alone"))
+        .where("alone")
+    )
     per_id = (
         scope.where(F.col("acc_id").isNotNull())
         .groupBy(fold("acc_id").alias("folded"))
         .agg(F.min("object_key").alias("object_key"), alone.alias("alone"))
         .where("alone")
     )
-    clear = per_object.withColumn("folded", fold("source_id")).join(per_id, ["folded", "object_key"])
+    return per_object.withColumn("folded", fold("acc_id")).join(per_id, ["folded", "object_key"]).drop("alone")
+
+
+def correctable_links(profile: DataFrame, scope: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Links that would load if the registry's ID were corrected: (ext_id, accession_key, acc_id, object_key).
+
+    The registry ID is taken for a typing error if neither the catalog nor the feed has it.
+    It is one edit away from an unmatched feed ID that is listed once, neither is close to
+    another such ID, and its link is unambiguous. ``profile`` is read several times.
+    """
+    fed = profile.select(fold("ext_id").alias("near_id")).distinct()
+    near = (
+        near_misses(profile.where(F.col("x") == 0), scope, catalog)
+        .where(~F.col("in_catalog"))
+        .join(fed, "near_id", "left_anti")
+        .select("ext_id", "near_id")
+        .checkpoint()
+    )
+    only = F.count(F.lit(1)) == 1
+    per_feed_id = near.groupBy("ext_id").agg(F.min("near_id").alias("near_id"), only.alias("only")).where("only")
+    per_near_id = near.groupBy("near_id").agg(only.alias("only")).where("only")
+    return (
+        per_feed_id.join(per_near_id, "near_id", "left_semi")
+        .join(profile.where(F.col("f") == 1), "ext_id", "left_semi")
+        .join(unambiguous_links(scope).withColumnRenamed("folded", "near_id"), "near_id")
+        .select("ext_id", "accession_key", "acc_id", "object_key")
+    )
+
+
+def translations(scope: DataFrame, registry: DataFrame, namespaces: DataFrame, source_key: int, type_key: int) -> DataFrame:
+    """IDs of other namespaces for each unambiguous scope ID, through their common object.
+
+    An ID is unambiguous if it is on one scope row, ignoring case, and its object is on no other.
+    """
+    clear = unambiguous_links(scope).withColumnRenamed("acc_id", "source_id")
     others = registry.where(
         (F.col("namespace_key") != source_key) & (F.col("object_type_key") == type_key) & F.col("acc_id").isNotNull()
     ).select("object_key", "namespace_key", F.col("acc_id").alias("other_id"))

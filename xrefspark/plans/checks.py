@@ -160,6 +160,12 @@ def near_miss_ids(spark: SparkSession, tables_dir: str, config: LoadConfig = DEF
     return CU.near_misses(ctx.profile.where(F.col("x") == 0), ctx.scope, ctx.tables.gene_catalog)
 
 
+def near_miss_links(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Registry links that a load would accept once a typing error in their ID is corrected."""
+    ctx = LoadContext(spark, tables_dir, config)
+    return CU.correctable_links(ctx.stored_profile, ctx.scope, ctx.tables.gene_catalog)
+
+
 def id_translation_table(spark: SparkSession, tables_dir: str, config: LoadConfig = DEFAULT_CONFIG) -> DataFrame:
     """IDs of all other namespaces for each unambiguous source ID, through their common object."""
     ctx = LoadContext(spark, tables_dir, config)
@@ -427,6 +433,22 @@ JOIN (SELECT lower(acc_id) AS near_id, count(DISTINCT object_key) AS n_objects
 """
 )
 
+# Near misses of unknown registry IDs, where both texts have no other one and the link is unambiguous.
+NEAR_MISS_LINKS_SQL = with_profile(
+    f"""
+SELECT n.ext_id, s.accession_key, s.acc_id, s.object_key
+FROM (
+  SELECT ext_id, near_id FROM ({NEAR_MISS_IDS_SQL})
+  WHERE NOT in_catalog AND near_id NOT IN (SELECT lower(ext_id) FROM feed)
+  QUALIFY count(*) OVER (PARTITION BY ext_id) = 1 AND count(*) OVER (PARTITION BY near_id) = 1
+) n
+JOIN profile p ON p.ext_id = n.ext_id AND p.f = 1
+JOIN scope s ON lower(s.acc_id) = n.near_id
+WHERE (SELECT count(*) FROM scope t WHERE lower(t.acc_id) = n.near_id) = 1
+  AND s.object_key IN (SELECT object_key FROM scope GROUP BY object_key HAVING count(*) = 1)
+"""
+)
+
 # Scope rows that share neither ID nor object with another one, with the IDs of their object elsewhere.
 ID_TRANSLATION_TABLE_SQL = f"""
 WITH scope AS ({SCOPE_SQL}), clear AS (
