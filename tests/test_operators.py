@@ -173,6 +173,23 @@ def test_long_chains_converge_in_few_rounds(spark, monkeypatch):
     assert len(sums) - 1 <= 12
 
 
+def test_rounds_get_only_the_edges_of_ids_with_several_objects(spark, monkeypatch):
+    seen = []
+    original = G.edges_in_parts
+    monkeypatch.setattr(G, "edges_in_parts", lambda edges: seen.append(edges.count()) or original(edges))
+    edges = [(f"own{i}", i) for i in range(200)] + [("shared", 3), ("shared", 5), ("shared", 3), ("pair", 5), ("pair", 9)]
+    objects = {i: 1 for i in range(201)}
+    stats, nodes = G.components(
+        spark.createDataFrame(edges, "node STRING, object_key BIGINT"),
+        spark.createDataFrame(sorted(objects.items()), "object_key BIGINT, n_rows BIGINT"),
+    )
+    assert {tuple(r) for r in stats.collect()} == brute_components(edges, objects)
+    tied = {5: 3, 9: 3}
+    expected = [(f"own{i}", tied.get(i, i)) for i in range(200)] + [("pair", 3), ("shared", 3)]
+    assert sorted(tuple(r) for r in nodes.collect()) == sorted(expected)
+    assert seen == [5]
+
+
 def test_components_of_the_real_registry_match_union_find(spark, data_root):
     import pandas as pd
 

@@ -114,19 +114,32 @@ def components(edges: DataFrame, object_rows: DataFrame) -> tuple[DataFrame, Dat
     ``object_rows`` is (object_key, n_rows) for every object, including objects
     without edges, which form components of their own. Returns
     (component, n_ids, n_objects, n_rows) and (node, component).
+
+    Only a node with several objects ties objects together, and most have one. So the
+    rounds get just the edges of such nodes, each named by its smallest object: nodes with
+    the same one are in one component anyway. Every other node follows its object.
+    ``edges`` is read several times, which costs less than storing it.
     """
-    nodes, objects = node_labels(edges)
-    obj = object_rows.join(objects, "object_key", "left").select(
-        "object_key", "n_rows", F.coalesce("label", "object_key").alias("component")
-    )
-    per_object = obj.groupBy("component").agg(
-        F.count(F.lit(1)).alias("n_objects"), F.sum("n_rows").cast("bigint").alias("n_rows")
+    checkpoint_root(edges.sparkSession)
+    nodes = edges.groupBy("node").agg(
+        F.min("object_key").alias("first"), F.max("object_key").alias("last"), F.count(F.lit(1)).alias("n_edges")
     )
-    per_node = nodes.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("n_ids"))
-    stats = per_object.join(per_node, "component", "left").select(
-        "component",
-        F.coalesce("n_ids", F.lit(0)).cast("bigint").alias("n_ids"),
-        F.col("n_objects").cast("bigint"),
-        "n_rows",
+    tying = nodes.where(F.col("first") < F.col("last")).select("node", "first", "n_edges").checkpoint()
+    ties = split_join(edges.select("node", "object_key"), tying, ["node"], "n_edges")
+    _, labels = node_labels(ties.select(F.col("first").alias("node"), "object_key"))
+    labels = labels.checkpoint()
+
+    nodes = nodes.select("node", F.col("first").alias("object_key"))
+    ids = nodes.groupBy("object_key").agg(F.count(F.lit(1)).alias("n_ids"))
+    component = F.coalesce("label", "object_key").alias("component")
+    stats = (
+        object_rows.join(ids, "object_key", "left")
+        .join(labels, "object_key", "left")
+        .groupBy(component)
+        .agg(
+            F.coalesce(F.sum("n_ids"), F.lit(0)).cast("bigint").alias("n_ids"),
+            F.count(F.lit(1)).alias("n_objects"),
+            F.sum("n_rows").cast("bigint").alias("n_rows"),
+        )
     )
-    return stats, nodes.select("node", F.col("label").alias("component"))
+    return stats, split_join(nodes, labels.join(ids, "object_key"), ["object_key"], "n_ids", "left").select("node", component)
