@@ -304,9 +304,10 @@ def sync_registry_copy(spark: SparkSession, current: DataFrame, copy_path: str,
     differing_rows(current, reg.read_registry_table(spark, copy_path)).write.parquet(f"{work_dir}/differences")
     found = spark.read.parquet(f"{work_dir}/differences")
     affected = found.select(F.explode("namespaces").alias("namespace_key")).distinct()
-    rows = current.join(affected, "namespace_key", "left_semi").select(*current.columns)
-    reg.overwrite_namespaces(rows, copy_path)
-    for gone in affected.join(rows, "namespace_key", "left_anti").collect():
+    rows = current.join(F.broadcast(affected), "namespace_key", "left_semi").select(*current.columns)
+    # As when a table is created: few files per namespace, and no task with a whole large one.
+    reg.overwrite_namespaces(rows.hint("rebalance", "namespace_key"), copy_path)
+    for gone in affected.join(rows.select("namespace_key").distinct(), "namespace_key", "left_anti").collect():
         reg.empty_namespace(spark, copy_path, gone["namespace_key"])
     spark.catalog.refreshByPath(copy_path)
     return found.drop("namespaces")
