@@ -28,11 +28,13 @@ from xrefspark.session import checkpoint_root, run_folder
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Documents that a task turns into pieces and hands on at a time.
+DOCS_AT_ONCE = 1000
 #: Bytes of the mark that ends every document: ID 0.
 END = bytes(4)
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-SLOTS = "length bigint, first_rank bigint, last_rank bigint, sequence bigint, per_sequence bigint, base bigint"
+SLOTS = ("length", "first_rank", "last_rank", "sequence", "per_sequence", "base")
 
 
 class WordTokens:
@@ -104,7 +106,7 @@ class WordTokens:
 
 @lru_cache(maxsize=1)
 def _tokens(tokenizer_json: str) -> WordTokens:
-    """One cache for all tasks that a Python worker runs."""
+    """One tokenizer for all tasks that a Python worker runs; each task forgets its words."""
     return WordTokens(tokenizer_json)
 
 
@@ -112,26 +114,33 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     """The pieces of every document (doc_id, piece, start, length, ids).
 
     ``tokenizer_file`` is read on the Spark driver and sent to the tasks (under 2 MB).
+    Python workers live on through later jobs, so a task leaves no words behind in them.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    def cut(docs: pa.RecordBatch, tokens: WordTokens, size: int) -> pa.RecordBatch:
+        doc_ids, rows = docs.column("doc_id").to_pylist(), []
+        for doc_id, ids in zip(doc_ids, tokens.texts(docs.column("text").to_pylist())):
+            ids += END
+            rows += [
+                (doc_id, i, at // 4, min(size, len(ids) - at) // 4, ids[at : at + size])
+                for i, at in enumerate(range(0, len(ids), size))
+            ]
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "piece", "start", "length", "ids"]
+        )
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens, size = _tokens(content.value), 4 * capacity
-        for batch in batches:
-            doc_ids, rows = batch.column("doc_id").to_pylist(), []
-            for doc_id, ids in zip(doc_ids, tokens.texts(batch.column("text").to_pylist())):
-                ids += END
-                rows += [
-                    (doc_id, i, at // 4, min(size, len(ids) - at) // 4, ids[at : at + size])
-                    for i, at in enumerate(range(0, len(ids), size))
-                ]
-            columns = list(zip(*rows)) or [()] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids"]
-            )
+        try:
+            for batch in batches:
+                for first in range(0, batch.num_rows, DOCS_AT_ONCE):
+                    yield cut(batch.slice(first, DOCS_AT_ONCE), tokens, size)
+        finally:
+            tokens.known.clear()
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(pieces, PIECES)
 
@@ -172,6 +181,12 @@ def plan_slots(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tupl
     return slots
 
 
+def slot_table(spark: SparkSession, slots: list[tuple[int, ...]]) -> DataFrame:
+    """The plan as a table. From Arrow columns, as a list of rows would start Python workers on the executors."""
+    columns = list(zip(*slots)) or [()] * len(SLOTS)
+    return spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in columns], SLOTS))
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``."""
     spark = pieces.sparkSession
@@ -182,7 +197,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     stored = spark.read.parquet(path)
     counts = stored.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    slots = spark.createDataFrame(plan_slots(histogram, capacity), SLOTS)
+    slots = slot_table(spark, plan_slots(histogram, capacity))
     before = counts.select(
         "length", "_part", (F.sum("_n").over(Window.partitionBy("length").orderBy("_part")) - F.col("_n")).alias("_before")
     )
